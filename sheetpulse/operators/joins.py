@@ -1,0 +1,32 @@
+"""Joins against small dimension tables, broadcast only behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension table, in rows, that is ever broadcast by hint.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def bounded_rows(df: DataFrame, limit: int, what: str) -> list:
+    """Collect a small configuration table, failing if it exceeds ``limit`` rows.
+
+    Only for tables that are configuration by nature (delivery channels);
+    ``limit + 1`` rows are fetched at most, so the check itself is bounded.
+    """
+    rows = df.limit(limit + 1).collect()
+    if len(rows) > limit:
+        raise ValueError(f"{what} has more than {limit} rows; refusing to inline it")
+    return rows
+
+
+def join_dimension(facts: DataFrame, dim: DataFrame, on, how: str = "left") -> DataFrame:
+    """Join a dimension table, broadcasting it only when its row count is within bounds.
+
+    Beyond the bound the join is left to the planner (sort-merge, or an
+    adaptive broadcast when runtime statistics show it is small after all).
+    """
+    n = dim.limit(BROADCAST_ROW_LIMIT + 1).count()
+    side = F.broadcast(dim) if n <= BROADCAST_ROW_LIMIT else dim
+    return facts.join(side, on, how)
