@@ -26,8 +26,11 @@ from sheetpulse.operators.revisions import (
     summary_revisions as new_summary_tuples,
 )
 from sheetpulse.plans import alerts, daily, reports, summary
+from sheetpulse.plans.cycle import Dimensions, run_poll_cycle
 from sheetpulse.schemas import MEASURES, NUM
 from sheetpulse.sources import polls as src
+from sheetpulse.sources.state import StateStore, fail_on_bad_rows, new_run_root, required_nulls_report
+from sheetpulse.streaming.polling import run_until_caught_up
 
 
 def _polls(spark: SparkSession, d: str) -> DataFrame:
@@ -463,3 +466,74 @@ def downward_corrections(spark: SparkSession, d: str) -> DataFrame:
     """Values that fell between consecutive daily polls."""
     p = _polls(spark, d)
     return reports.downward_corrections(daily.daily_series(p), p)
+
+
+# --- state tables, the polling cycle and streams ---------------------------------
+
+
+def _dimensions(spark: SparkSession, d: str) -> Dimensions:
+    return Dimensions(_t(spark, d, "feeds"), _t(spark, d, "country_aliases"), _t(spark, d, "channels"))
+
+
+def _seeded_store(spark: SparkSession, d: str, name: str) -> StateStore:
+    store = StateStore(spark, new_run_root(spark, name))
+    store.create_missing()
+    store.seed(_t(spark, d, "alert_log"), _t(spark, d, "daily_history"), _t(spark, d, "summary_history"))
+    return store
+
+
+def typed_tables(spark: SparkSession, d: str) -> DataFrame:
+    """Create missing state tables, then report row and bad-row counts of the given ones.
+
+    Evaluating the report fails when any required column holds a null.
+    """
+    StateStore(spark, new_run_root(spark, "typed-tables")).create_missing()
+    tables = {name: _t(spark, d, name) for name in ("alert_log", "daily_history", "summary_history")}
+    return fail_on_bad_rows(required_nulls_report(tables))
+
+
+def poll_cycle(spark: SparkSession, d: str) -> DataFrame:
+    """One polling cycle over each feed's newest polls, writing every state table.
+
+    Returns the outbox rows the cycle appended.
+    """
+    store = _seeded_store(spark, d, "poll-cycle")
+    return run_poll_cycle(spark, _polls(spark, d), store, _dimensions(spark, d))
+
+
+def _streamed(spark: SparkSession, d: str, name: str) -> StateStore:
+    store = _seeded_store(spark, d, name)
+    run_until_caught_up(
+        spark, d, store, _dimensions(spark, d), f"{store.root}/_checkpoint", file_glob="sheet_polls.parquet"
+    )
+    return store
+
+
+def poll_stream(spark: SparkSession, d: str) -> DataFrame:
+    """The outbox written by polling the landed responses as a stream."""
+    store = _streamed(spark, d, "poll-stream")
+    return store.read("outbox", before_batch=None).filter("batch_id >= 0").drop("batch_id")
+
+
+def alert_stream(spark: SparkSession, d: str) -> DataFrame:
+    """Changes logged by polling the landed responses as a stream."""
+    store = _streamed(spark, d, "alert-stream")
+    return store.read("alert_log").filter("batch_id >= 0").select(
+        "feed_id", "ts", "rec_dt", "rec_territory", "rec_value", "released"
+    )
+
+
+def revision_stream(spark: SparkSession, d: str) -> DataFrame:
+    """Daily tuples emitted the first time they appear in the stream of polls."""
+    store = _streamed(spark, d, "revision-stream")
+    return store.read("daily_history").filter("batch_id >= 0").select(
+        "feed_id", "ts", "rec_dt", "rec_territory", "rec_value"
+    )
+
+
+def summary_revision_stream(spark: SparkSession, d: str) -> DataFrame:
+    """Summary tuples emitted the first time they appear in the stream of polls."""
+    store = _streamed(spark, d, "summary-revision-stream")
+    return store.read("summary_history").filter("batch_id >= 0").select(
+        "feed_id", "ts", "rec_territory", *MEASURES
+    )
