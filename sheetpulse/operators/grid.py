@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetpulse.functions.parsing import fill_blank, parse_daily_count, parse_label_date
+from sheetpulse.functions.parsing import parse_daily_count, parse_label_date
 from sheetpulse.schemas import NUM
 from sheetpulse.sources.polls import utc_date
 
@@ -119,26 +119,30 @@ def has_territory(territory: Column) -> Column:
 def series_entries(rows: DataFrame, today_only: bool = False) -> DataFrame:
     """Typed series rows from body rows: dated positions of rows with a territory.
 
-    With ``today_only`` only the positions whose label is the poll's own UTC
-    date are exploded, which is all that change detection ever reads.
+    The header's dates are exploded with their positions and each cell is
+    picked and parsed in a plain projection, which whole-stage code
+    generation compiles. A missing or blank cell parses to 0. With
+    ``today_only`` only positions dated on the poll's own UTC day are kept
+    (all that change detection reads); they are chosen inside the array
+    first, so no other position is exploded.
     """
     cells, header_dt = F.col("cells"), F.col("header_dt")
-
-    def keep(j: Column) -> Column:
-        if today_only:
-            return F.get(header_dt, j) == utc_date(F.col("poll_ts"))
-        return F.get(header_dt, j).isNotNull()
-
-    entries = F.transform(
-        _positions(F.col("header"), keep),
-        lambda j: F.struct(
-            F.get(header_dt, j).alias("rec_dt"),
-            parse_daily_count(fill_blank(F.get(cells, j))).alias("rec_value"),
-        ),
-    )
-    return (
-        rows.filter(has_territory(F.get(cells, 0)))
-        .select("feed_id", "poll_ts", "row_idx", F.get(cells, 0).alias("rec_territory"), F.inline(entries))
+    with_territory = rows.filter(has_territory(F.get(cells, 0)))
+    if today_only:
+        today = utc_date(F.col("poll_ts"))
+        wanted = _positions(F.col("header"), lambda j: F.get(header_dt, j) == today)
+        exploded = with_territory.select(
+            "feed_id", "poll_ts", "row_idx", "cells", "header_dt", F.explode(wanted).alias("pos")
+        ).withColumn("rec_dt", F.get(header_dt, F.col("pos")))
+    else:
+        exploded = with_territory.select(
+            "feed_id", "poll_ts", "row_idx", "cells", F.posexplode(header_dt).alias("pos", "rec_dt")
+        ).filter((F.col("pos") >= 1) & F.col("rec_dt").isNotNull())
+    return exploded.select(
+        "feed_id", "poll_ts", "row_idx",
+        F.get(cells, 0).alias("rec_territory"),
+        "rec_dt",
+        parse_daily_count(F.get(cells, F.col("pos"))).alias("rec_value"),
     )
 
 

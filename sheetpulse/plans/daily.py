@@ -16,7 +16,6 @@ from sheetpulse.operators.grid import (
     DAILY_WIDTH,
     body_rows,
     header_rejects,
-    row_totals,
     series_entries,
     with_header,
 )
@@ -56,8 +55,13 @@ def latest_daily_snapshot(polls: DataFrame, width: int | None = DAILY_WIDTH) ->
 
 
 def totals_from(polls: DataFrame, width: int | None = DAILY_WIDTH) -> DataFrame:
-    """Per chosen poll and territory, the sum of all its dated cells."""
-    return territory_totals(row_totals(body_rows(with_header(polls, width), width)))
+    """Per chosen poll and territory, the sum of all its dated cells.
+
+    Partial aggregation sums each territory's cells before the shuffle, so
+    only one row per poll, territory and task is exchanged.
+    """
+    series = series_from(polls, width).withColumnRenamed("rec_value", "total")
+    return territory_totals(series)
 
 
 def rejects_from(polls: DataFrame, width: int | None = DAILY_WIDTH) -> DataFrame:
