@@ -4,6 +4,9 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+# Collected timestamps are rendered in the process zone; keep it UTC like the session.
+os.environ["TZ"] = "UTC"
+
 
 @pytest.fixture(scope="session")
 def spark():
