@@ -32,7 +32,7 @@ def daily_polls(polls: DataFrame, dedupe: bool = True) -> DataFrame:
     the de-duplication step entirely.
     """
     ok = successful(polls, DAILY)
-    return distinct_landings(ok) if dedupe else ok
+    return distinct_landings(ok, polls.filter(polls.tab == DAILY)) if dedupe else ok
 
 
 def series_from(polls: DataFrame, width: int | None = DAILY_WIDTH, today_only: bool = False) -> DataFrame:

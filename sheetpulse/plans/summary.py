@@ -16,7 +16,7 @@ SUMMARY = "summary"
 def summary_polls(polls: DataFrame, dedupe: bool = True) -> DataFrame:
     """Successful summary polls, each landing once unless ``dedupe`` is off."""
     ok = successful(polls, SUMMARY)
-    return distinct_landings(ok) if dedupe else ok
+    return distinct_landings(ok, polls.filter(polls.tab == SUMMARY)) if dedupe else ok
 
 
 def has_summary_territory(territory: Column) -> Column:

@@ -40,16 +40,21 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 
-def distinct_landings(polls: DataFrame) -> DataFrame:
+def distinct_landings(polls: DataFrame, landed: DataFrame | None = None) -> DataFrame:
     """Keep one landing per (feed_id, poll_ts, tab).
 
-    Repeated landings are found from the key columns alone. Only the landings
-    of repeated keys are shuffled to drop their copies; all others pass
-    through. The repeated-key side of the join is an aggregate, so adaptive
-    execution measures it and broadcasts it only when it is actually small.
+    Repeated landings are found from the key columns alone, taken from
+    ``landed`` (by default ``polls`` itself). Passing the unfiltered landed
+    table lets that count read only the three key columns, never the
+    payload. Only the landings of repeated keys are shuffled to drop their
+    copies; all others pass through. The repeated-key side of the join is an
+    aggregate, so adaptive execution measures it and broadcasts it only when
+    it is actually small.
     """
+    source = polls if landed is None else landed
     repeated = (
-        polls.groupBy(*LANDING_KEY)
+        source.select(*LANDING_KEY)
+        .groupBy(*LANDING_KEY)
         .agg(F.count(F.lit(1)).alias("_copies"))
         .filter("_copies > 1")
     )
@@ -66,10 +71,14 @@ def successful(polls: DataFrame, tab: str | None = None) -> DataFrame:
 
 
 def newest_successful(polls: DataFrame, tab: str) -> DataFrame:
-    """Each feed's newest successful poll of one tab, one landing each."""
+    """Each feed's newest successful poll of one tab, one landing each.
+
+    After the semi join only one poll per feed is left, so its copies are
+    dropped directly; that shuffle moves one grid per feed.
+    """
     ok = successful(polls, tab)
     newest = ok.select("feed_id", "poll_ts").groupBy("feed_id").agg(F.max("poll_ts").alias("poll_ts"))
-    return distinct_landings(ok.join(newest, ["feed_id", "poll_ts"], "left_semi"))
+    return ok.join(newest, ["feed_id", "poll_ts"], "left_semi").dropDuplicates(LANDING_KEY)
 
 
 def poll_status(polls: DataFrame) -> DataFrame:
@@ -89,6 +98,6 @@ def grid_scan(polls: DataFrame) -> DataFrame:
     ``row_idx`` is the 0-based position in ``values`` taken from
     ``posexplode``, never from file order; ``cells`` is the row unchanged.
     """
-    return distinct_landings(successful(polls)).select(
+    return distinct_landings(successful(polls), polls).select(
         "feed_id", "poll_ts", "tab", F.posexplode("values").alias("row_idx", "cells")
     )
