@@ -537,3 +537,9 @@ def summary_revision_stream(spark: SparkSession, d: str) -> DataFrame:
     return store.read("summary_history").filter("batch_id >= 0").select(
         "feed_id", "ts", "rec_territory", *MEASURES
     )
+
+
+def territory_churn(spark: SparkSession, d: str) -> DataFrame:
+    """Territories added to or removed from each feed's daily grid between consecutive polls."""
+    p = _polls(spark, d)
+    return reports.territory_churn(daily.daily_series(p), p)

@@ -153,3 +153,30 @@ def territory_key_collisions(names: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n_names"), F.array_sort(F.collect_list("rec_territory")).alias("names"))
         .filter("n_names > 1")
     )
+
+
+def territory_churn(series: DataFrame, polls: DataFrame) -> DataFrame:
+    """Territories that appeared in or vanished from a feed's daily grid since its previous poll.
+
+    Consecutive polls are paired on poll keys only; each poll's distinct
+    territories are then matched with the previous poll's by a full outer
+    equi join on (feed, previous poll, territory).
+    """
+    order = (
+        polls.filter((F.col("tab") == "daily") & F.col("values").isNotNull())
+        .select("feed_id", "poll_ts").distinct()
+        .withColumn("prev_ts", F.lag("poll_ts").over(Window.partitionBy("feed_id").orderBy("poll_ts")))
+        .filter(F.col("prev_ts").isNotNull())
+    )
+    names = series.select("feed_id", "poll_ts", "rec_territory").distinct()
+    new = names.join(order, ["feed_id", "poll_ts"], "inner").withColumn("here", F.lit(True))
+    old = names.join(order.select("feed_id", F.col("prev_ts").alias("poll_ts"), F.col("poll_ts").alias("next_ts")),
+                     ["feed_id", "poll_ts"], "inner").select(
+        "feed_id", F.col("poll_ts").alias("prev_ts"), F.col("next_ts").alias("poll_ts"), "rec_territory",
+        F.lit(True).alias("before"),
+    )
+    both = new.join(old, ["feed_id", "poll_ts", "prev_ts", "rec_territory"], "full")
+    return both.filter(F.col("here").isNull() | F.col("before").isNull()).select(
+        "feed_id", "poll_ts", "rec_territory",
+        F.when(F.col("here").isNull(), F.lit("removed")).otherwise(F.lit("added")).alias("change"),
+    )
