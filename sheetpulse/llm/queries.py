@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetpulse.llm import decontamination, language, mixing, secrets, similarity, toxicity
+from sheetpulse.llm import archives, decontamination, language, language_model, mixing, nearest, secrets, similarity, token_records, toxicity
+from sheetpulse.sources.state import new_run_root
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -17,6 +20,11 @@ def id_remainder(doc_id: Column, n: int) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % n
 
 
+def source_weights() -> Column:
+    """Weights of the sources by code point: 3, 1, 2, repeating."""
+    return F.element_at(F.array(F.lit(3), F.lit(1), F.lit(2)), (F.col("source_rank") % 3 + 1).cast("int"))
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language of every document, learnt from two thirds of them; ``held_out`` marks the rest."""
     docs = table(spark, tables_dir, "documents")
@@ -44,8 +52,7 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a mixture of one and a half times the corpus takes of each document; sources weigh 3, 1, 2 in turn."""
-    weights = F.element_at(F.array(F.lit(3), F.lit(1), F.lit(2)), (F.col("source_rank") % 3 + 1).cast("int"))
-    return mixing.mix_sources(table(spark, tables_dir, "documents"), weights)
+    return mixing.mix_sources(table(spark, tables_dir, "documents"), source_weights())
 
 
 def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,3 +71,37 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose sets of three-word shingles are at least 90 % alike."""
     return similarity.similar_groups(table(spark, tables_dir, "documents"), words=3, percent=90)
+
+
+def token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents as token records, written in order of doc_id and read back: where each begins, its length and checksum."""
+    folder = new_run_root(spark, "token-records")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    token_records.write_records(table(spark, tables_dir, "documents"), folder, tokenizer)
+    return token_records.read_index(spark, folder)
+
+
+def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages as web archives: written, made seekable, and read back record by record."""
+    folder = new_run_root(spark, "archives")
+    archives.write_archives(table(spark, tables_dir, "pages"), f"{folder}/whole")
+    archives.normalise(spark, f"{folder}/whole", f"{folder}/seekable")
+    index = spark.read.parquet(f"{folder}/seekable/index")
+    return index.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url", "file", "offset", "length")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every twentieth vector, the 20 others with the largest inner product, in steps of 1/64."""
+    finite = "forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"
+    vectors = table(spark, tables_dir, "embeddings").filter(finite).select(
+        "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 64)).alias("vector")
+    )
+    return nearest.top_products(vectors, "vec_id % 20 = 0")
+
+
+def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document, learnt from nine tenths of them; ``held_out`` marks the rest."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = id_remainder(F.col("doc_id"), 10) == 0
+    scored = language_model.score_texts(docs, docs.filter(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
