@@ -3,9 +3,9 @@
 Two documents link when intersection / union of their shingle sets reaches a
 threshold. All links are found, in four steps:
 
-1. Every set is cut into parts by shingle hash, finer for larger sets. Linked
-   sets differ in so few shingles that one of the first parts must be equal, so
-   only documents sharing a part are compared at all.
+1. Every set is cut into parts by shingle hash, more for larger sets. Linked
+   sets differ in so few shingles that one of their rarest parts must be equal,
+   so only documents sharing such a part are compared at all.
 2. Documents connected by shared parts form clusters. Sets that are equal are
    represented by one document.
 3. A cluster is dealt into tiles: pairs of blocks of documents in the same or
@@ -22,7 +22,7 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheetpulse.llm.components import connected_components
@@ -61,26 +61,24 @@ def shingle_sets(texts: list[str | None], words: int) -> tuple[np.ndarray, np.nd
     return out[new], np.concatenate([[0], np.cumsum(new)])[starts]
 
 
-def part_signatures(sets: np.ndarray, starts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """(document, signature) of the parts that a linked partner must share one of.
+def part_signatures(sets: np.ndarray, starts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(document, level, signature) of the non-empty parts of each set.
 
     Size bands double. In a band all sets are cut alike; a set that can be the
-    smaller partner of one in the next band is also cut as there. Linked sets
-    differ in at most (1 - t) / t times the smaller one's shingles, hence in no
-    more parts, and so one of as many first parts plus one is equal.
+    smaller partner of one in the next band is also cut as there, at its second
+    level. Sets too small to link with any but an equal set have no parts.
     """
     size = np.diff(starts)
-    differ = (100 - percent) * size // percent
     band = np.zeros(len(size), np.int64)
     band[size > 0] = np.floor(np.log2(size[size > 0])).astype(np.int64)
-    own = np.flatnonzero(differ > 0)
+    own = np.flatnonzero(most_different(size, percent) > 0)
     also = own[100 * size[own] >= percent * 2 ** (band[own] + 1)]
-    doc, level = np.concatenate([own, also]), np.concatenate([band[own], band[also] + 1])
+    doc, cut = np.concatenate([own, also]), np.concatenate([band[own], band[also] + 1])
     if not len(doc):
-        return doc, np.zeros(0, np.uint64)
-    top = 2 ** (level + 1)
-    # Parts large enough to tell documents apart, yet with ample non-empty ones.
-    parts = np.where(top <= FINE_SIZE, 2**32, np.ceil(top * (100 - percent) / (0.6 * percent))).astype(np.uint64)
+        return doc, doc, np.zeros(0, np.uint64)
+    top = 2 ** (cut + 1)
+    # Few parts to compare, yet many more non-empty ones than can differ.
+    parts = np.where(top <= FINE_SIZE, 2**32, np.ceil(top * (100 - percent) / (0.7 * percent))).astype(np.uint64)
     begin = offsets(size[doc])
     entry = np.repeat(np.arange(len(doc)), size[doc])
     hashes = sets[np.arange(begin[-1]) + np.repeat(starts[doc] - begin[:-1], size[doc])]
@@ -88,49 +86,40 @@ def part_signatures(sets: np.ndarray, starts: np.ndarray, percent: int) -> tuple
     first = np.ones(len(part), bool)
     first[1:] = (part[1:] != part[:-1]) | (entry[1:] != entry[:-1])
     run = np.flatnonzero(first)
-    sums = np.add.reduceat(mix(hashes), run)
     owner = entry[run]
-    rank = np.arange(len(run)) - np.searchsorted(owner, np.arange(len(doc)))[owner]
-    kept = rank <= differ[doc[owner]]
-    salt = mix(part[run] + (level[owner].astype(np.uint64) << np.uint64(40)))
-    return doc[owner[kept]], mix(sums + salt)[kept]
+    salt = mix(part[run] + (cut[owner].astype(np.uint64) << np.uint64(40)))
+    return doc[owner], (owner >= len(own)).astype(np.int64), mix(np.add.reduceat(mix(hashes), run) + salt)
+
+
+def most_different(size: np.ndarray, percent: int) -> np.ndarray:
+    """Shingles that a set of this size and a linked one can differ in, all told."""
+    return (100 - percent) * size // percent
 
 
 def _sketches(words: int, percent: int):
-    """Per document: size and fingerprint of its set, its parts, and earlier documents of the batch that share a part."""
+    """Per document: size and fingerprint of its set, and the parts of each level with how many may be skipped."""
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen: set[int] = set()
         for batch in batches:
             ids, texts = batch["doc_id"].to_numpy(), batch["text"].tolist()
-            sizes, prints, owners, signatures = [], [], [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
             for a, b in slices(texts):
                 sets, starts = shingle_sets(texts[a:b], words)
                 sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(sets), dtype=np.uint64)])
                 more = np.concatenate([[np.uint64(0)], np.cumsum(mix(sets ^ np.uint64(0x5555555555555555)), dtype=np.uint64)])
-                sizes.append(np.diff(starts))
-                prints.append(np.stack([np.diff(sums[starts]), np.diff(more[starts])]))
-                doc, signature = part_signatures(sets, starts, percent)
-                owners.append(doc + a)
-                signatures.append(signature)
-            owner, signature = np.concatenate(owners), np.concatenate(signatures)
-            # A part seen before in the batch becomes a link to its first document, so that
-            # large groups of copies are thinned out before anything is shuffled.
-            order = np.lexsort((owner, signature))
-            owner, signature = owner[order], signature[order]
-            fresh = np.ones(len(owner), bool)
-            fresh[1:] = signature[1:] != signature[:-1]
-            hub = owner[np.flatnonzero(fresh)[np.cumsum(fresh) - 1]] if len(owner) else owner
-            links = np.unique(np.stack([owner, hub])[:, ~fresh & (owner != hub)], axis=1)
-            by_owner = np.argsort(owner[fresh], kind="stable")
-            parts = signature[fresh][by_owner].view(np.int64)
-            part_starts = np.searchsorted(owner[fresh][by_owner], np.arange(len(ids) + 1))
-            link_starts = np.searchsorted(links[0], np.arange(len(ids) + 1))
-            a, b = np.concatenate(prints, axis=1).view(np.int64) if prints else np.zeros((2, 0), np.int64)
-            yield pd.DataFrame({
-                "doc_id": ids, "n_shingles": np.concatenate(sizes) if sizes else [], "print_a": a, "print_b": b,
-                "parts": [parts[i:j] for i, j in zip(part_starts, part_starts[1:])],
-                "near": [ids[links[1][i:j]] for i, j in zip(link_starts, link_starts[1:])],
-            })
+                prints = np.diff(sums[starts]).view(np.int64)
+                doc, level, signature = part_signatures(sets, starts, percent)
+                ends = np.searchsorted(level * (b - a) + doc, np.arange(2 * (b - a) + 1))
+                signature = signature.view(np.int64)
+                # Equal sets have equal parts: one of them speaks for all in the task.
+                speaks = [p not in seen and not seen.add(p) for p in prints.tolist()]
+                if len(seen) > 1_000_000:
+                    seen.clear()
+                cut = lambda k: [signature[ends[i] : ends[i + 1]] if speaks[i - k] else signature[:0] for i in range(k, k + b - a)]
+                yield pd.DataFrame({
+                    "doc_id": ids[a:b], "n_shingles": np.diff(starts), "print_a": prints, "print_b": np.diff(more[starts]).view(np.int64),
+                    "own_parts": cut(0), "next_parts": cut(b - a),
+                })
 
     return sketch
 
@@ -216,6 +205,29 @@ def _tiles(members: DataFrame, percent: int) -> DataFrame:
     return placed.select("doc_id", F.explode(tiles).alias("tile"))
 
 
+def _candidate_links(sketches: DataFrame, percent: int) -> DataFrame:
+    """(a, b): links between fingerprints of sets that connect all pairs that could be alike.
+
+    Linked sets differ in at most k parts, so their k + 1 rarest parts have one
+    in common, whatever the order, as long as it is the same for all. With the
+    rarest first, passages that many documents share connect nothing unless a
+    document consists of little else.
+    """
+    both = F.array(F.struct(F.lit(0).alias("level"), F.col("own_parts").alias("parts")), F.struct(F.lit(1).alias("level"), F.col("next_parts").alias("parts")))
+    different = F.floor(F.col("n_shingles") * (100 - percent) / percent)
+    parts = (
+        sketches.select(F.col("print_a").alias("node"), different.alias("different"), F.inline(both))
+        .select("node", "level", (F.size("parts") - F.col("different") - 1).cast("int").alias("spare"), F.explode("parts").alias("part"))
+        .withColumn("holders", F.count(F.lit(1)).over(Window.partitionBy("part")))
+        .filter("holders > 1")
+    )
+    # A set may come from several tasks, so equal parts share a rank.
+    commonness = F.dense_rank().over(Window.partitionBy("node", "level").orderBy(F.desc("holders"), "part"))
+    rarest = parts.withColumn("commonness", commonness).filter("commonness > spare").select("node", "part").checkpoint()
+    hubs = rarest.groupBy("part").agg(F.min("node").alias("hub"), F.max("node").alias("last")).filter("hub < last").drop("last")
+    return rarest.join(hubs, "part").filter("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b"))
+
+
 def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every document.
 
@@ -231,18 +243,12 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     sketches = docs.mapInPandas(
         _sketches(words, percent),
-        "doc_id long, n_shingles long, print_a long, print_b long, parts array<long>, near array<long>",
+        "doc_id long, n_shingles long, print_a long, print_b long, own_parts array<long>, next_parts array<long>",
     ).checkpoint()
     same = ["n_shingles", "print_a", "print_b"]
     firsts = sketches.filter("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first"))
-
-    parts = sketches.select(F.col("doc_id").alias("a"), F.explode("parts").alias("part"))
-    hubs = parts.groupBy("part").agg(F.min("a").alias("b"), F.max("a").alias("last")).filter("b < last").drop("last")
-    shared = parts.join(hubs, "part").filter("a != b").select("a", "b")
-    near = sketches.select(F.col("doc_id").alias("a"), F.explode("near").alias("b"))
-    clusters = connected_components(shared.unionByName(near))
-
-    members = clusters.join(firsts, F.col("node") == F.col("first")).select(
+    clusters = connected_components(_candidate_links(sketches, percent))
+    members = clusters.join(firsts, F.col("node") == F.col("print_a")).select(
         F.col("first").alias("doc_id"), "n_shingles", F.col("component").alias("cluster")
     )
     tiles = _tiles(members, percent)
@@ -252,7 +258,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     )
     groups = connected_components(links).withColumnRenamed("node", "first")
     return (
-        sketches.drop("parts", "near").join(firsts, same, "left").join(groups, "first", "left")
+        sketches.drop("own_parts", "next_parts").join(firsts, same, "left").join(groups, "first", "left")
         .select("doc_id", "n_shingles", F.coalesce("component", "first", "doc_id").alias("component_id"))
     )
 
