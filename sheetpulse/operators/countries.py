@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetpulse.functions.text import flag_emoji, letters_key
-from sheetpulse.operators.joins import join_dimension
 
 
 def with_country_code(rows: DataFrame, aliases: DataFrame, name_col: str = "rec_territory") -> DataFrame:
@@ -19,7 +18,7 @@ def with_country_code(rows: DataFrame, aliases: DataFrame, name_col: str = "rec_
     key = letters_key(F.col(name_col))
     keyed = rows.withColumn("_alias_key", F.when(key != "", key))
     dim = aliases.select(F.col("alias_key").alias("_alias_key"), "iso2")
-    return join_dimension(keyed, dim, "_alias_key", "left").drop("_alias_key")
+    return keyed.join(dim, "_alias_key", "left").drop("_alias_key")
 
 
 def with_flag(rows: DataFrame, aliases: DataFrame, name_col: str = "rec_territory") -> DataFrame:

@@ -21,6 +21,7 @@ from sheetpulse.operators.replay import muted_rises as replay_muted_rises
 from sheetpulse.operators.replay import replay_alerts
 from sheetpulse.operators.revisions import (
     DAILY_TUPLE,
+    SUMMARY_TUPLE,
     daily_revisions as new_daily_tuples,
     ingest_stamp as stamp,
     summary_revisions as new_summary_tuples,
@@ -41,6 +42,32 @@ def _t(spark: SparkSession, d: str, name: str) -> DataFrame:
     return src.read_table(spark, d, name)
 
 
+def _latest_daily(spark: SparkSession, d: str) -> DataFrame:
+    return daily.latest_daily_snapshot(_polls(spark, d))
+
+
+def _latest_summary(spark: SparkSession, d: str) -> DataFrame:
+    return summary.latest_summary_snapshot(_polls(spark, d))
+
+
+def _unseen_daily(spark: SparkSession, d: str) -> DataFrame:
+    # A repeated landing cannot change a first-seen minimum, so copies may stay.
+    return new_daily_tuples(daily.daily_series(_polls(spark, d), dedupe=False), _t(spark, d, "daily_history"))
+
+
+def _appended(store: StateStore, table: str, rows: DataFrame) -> DataFrame:
+    """Append rows as one batch, which a retry replaces, and read that batch back."""
+    store.append(table, rows, 0)
+    return store.read(table).filter("batch_id = 0").select(*rows.columns)
+
+
+def _replaced(spark: SparkSession, d: str, store: StateStore, tab: str, rows: DataFrame) -> DataFrame:
+    """Replace the snapshot of every feed with a successful poll of the tab, and read the snapshots back."""
+    polls = src.successful(_polls(spark, d), tab).groupBy("feed_id").agg(F.max("poll_ts").alias("poll_ts"))
+    store.replace_snapshot(f"latest_{tab}", rows, polls)
+    return store.read(f"latest_{tab}").select(*rows.columns)
+
+
 # --- scans and sources -------------------------------------------------------
 
 
@@ -139,13 +166,15 @@ def unbounded_daily_series(spark: SparkSession, d: str) -> DataFrame:
 
 
 def header_rejects(spark: SparkSession, d: str) -> DataFrame:
-    """Undated header labels per poll with the territory cells each one cost."""
-    return daily.rejects_from(daily.daily_polls(_polls(spark, d)))
+    """Undated header labels per poll with the territory cells each one cost, as written to the rejects table."""
+    rejects = daily.rejects_from(daily.daily_polls(_polls(spark, d)))
+    return _appended(StateStore(spark, new_run_root(spark, "header-rejects")), "header_rejects", rejects)
 
 
 def snapshot_replace_daily(spark: SparkSession, d: str) -> DataFrame:
-    """The latest daily snapshot: each feed's newest successful daily poll, cleaned."""
-    return daily.latest_daily_snapshot(_polls(spark, d))
+    """The stored daily snapshot after each feed's was replaced by its newest successful poll, cleaned."""
+    store = StateStore(spark, new_run_root(spark, "daily-snapshot"))
+    return _replaced(spark, d, store, "daily", _latest_daily(spark, d))
 
 
 def sort_series(spark: SparkSession, d: str) -> DataFrame:
@@ -153,14 +182,14 @@ def sort_series(spark: SparkSession, d: str) -> DataFrame:
 
     One feed's snapshot is one grid, so the numbering window is bounded.
     """
-    snap = snapshot_replace_daily(spark, d)
+    snap = _latest_daily(spark, d)
     w = Window.partitionBy("feed_id").orderBy("rec_dt", "rec_territory", "rec_value")
     return snap.select("feed_id", F.row_number().over(w).alias("seq"), *ch.SNAPSHOT_COLUMNS[1:])
 
 
 def cumulative_series(spark: SparkSession, d: str) -> DataFrame:
     """Running total by date per territory over each feed's latest snapshot."""
-    per_day = snapshot_replace_daily(spark, d).groupBy("feed_id", "rec_territory", "rec_dt").agg(
+    per_day = _latest_daily(spark, d).groupBy("feed_id", "rec_territory", "rec_dt").agg(
         F.sum("rec_value").alias("v")
     )
     w = Window.partitionBy("feed_id", "rec_territory").orderBy("rec_dt").rowsBetween(Window.unboundedPreceding, 0)
@@ -169,7 +198,7 @@ def cumulative_series(spark: SparkSession, d: str) -> DataFrame:
 
 def first_positive_dates(spark: SparkSession, d: str) -> DataFrame:
     """Per territory of each latest snapshot, the first date with a positive count."""
-    pos = snapshot_replace_daily(spark, d).filter(F.col("rec_value") > 0)
+    pos = _latest_daily(spark, d).filter(F.col("rec_value") > 0)
     per_day = pos.groupBy("feed_id", "rec_territory", "rec_dt").agg(F.max("rec_value").alias("v"))
     first = per_day.groupBy("feed_id", "rec_territory").agg(F.min(F.struct("rec_dt", "v")).alias("f"))
     return first.select("feed_id", "rec_territory", F.col("f.rec_dt").alias("first_dt"), F.col("f.v").alias("first_value"))
@@ -177,7 +206,7 @@ def first_positive_dates(spark: SparkSession, d: str) -> DataFrame:
 
 def duplicate_territory_rows(spark: SparkSession, d: str) -> DataFrame:
     """Territories on more than one row of a feed's newest daily grid."""
-    snap = snapshot_replace_daily(spark, d)
+    snap = _latest_daily(spark, d)
     per = snap.groupBy("feed_id", "poll_ts", "rec_territory").agg(
         F.count(F.lit(1)).alias("n"), F.count_distinct("rec_dt").alias("dates")
     )
@@ -212,7 +241,7 @@ def territory_key_collisions(spark: SparkSession, d: str) -> DataFrame:
 
 def unresolved_territories(spark: SparkSession, d: str) -> DataFrame:
     """Territories of the latest snapshots with no country code."""
-    snap = snapshot_replace_daily(spark, d)
+    snap = _latest_daily(spark, d)
     coded = with_country_code(snap, _t(spark, d, "country_aliases"))
     return coded.filter(F.col("iso2").isNull()).groupBy("feed_id", "rec_territory").agg(
         F.count(F.lit(1)).alias("n_rows")
@@ -245,13 +274,15 @@ def summary_table(spark: SparkSession, d: str) -> DataFrame:
 
 
 def snapshot_replace_summary(spark: SparkSession, d: str) -> DataFrame:
-    """The latest summary snapshot of each feed."""
-    return summary.latest_summary_snapshot(_polls(spark, d))
+    """The stored summary snapshot after each feed's was replaced by its newest successful poll, cleaned."""
+    store = StateStore(spark, new_run_root(spark, "summary-snapshot"))
+    return _replaced(spark, d, store, "summary", _latest_summary(spark, d))
 
 
 def summary_measure_deltas(spark: SparkSession, d: str) -> DataFrame:
     """Measure changes between consecutive summary polls."""
-    return reports.summary_measure_deltas(summary.summary_table(_polls(spark, d)))
+    p = _polls(spark, d)
+    return reports.summary_measure_deltas(summary.summary_table(p), p)
 
 
 def summary_daily_reconcile(spark: SparkSession, d: str) -> DataFrame:
@@ -275,33 +306,33 @@ def summary_daily_reconcile(spark: SparkSession, d: str) -> DataFrame:
 
 def daily_revisions(spark: SparkSession, d: str) -> DataFrame:
     """Tuples of each feed's newest daily poll that the history never saw."""
-    return new_daily_tuples(snapshot_replace_daily(spark, d), _t(spark, d, "daily_history"))
+    return new_daily_tuples(_latest_daily(spark, d), _t(spark, d, "daily_history"))
 
 
 def summary_revisions(spark: SparkSession, d: str) -> DataFrame:
     """Tuples of each feed's newest summary poll that the history never saw."""
-    return new_summary_tuples(snapshot_replace_summary(spark, d), _t(spark, d, "summary_history"))
+    return new_summary_tuples(_latest_summary(spark, d), _t(spark, d, "summary_history"))
 
 
 def daily_ingest(spark: SparkSession, d: str) -> DataFrame:
-    """Tuples of all daily polls never seen before, with their first-seen time.
-
-    A repeated landing cannot change a first-seen minimum, so landings are
-    not de-duplicated here.
-    """
-    series = daily.daily_series(_polls(spark, d), dedupe=False)
-    return new_daily_tuples(series, _t(spark, d, "daily_history"))
+    """Store the daily snapshots, rejects and never seen tuples of all daily polls; returns the tuples appended."""
+    store = StateStore(spark, new_run_root(spark, "daily-ingest"))
+    _replaced(spark, d, store, "daily", _latest_daily(spark, d))
+    _appended(store, "header_rejects", daily.rejects_from(daily.daily_polls(_polls(spark, d))))
+    return _appended(store, "daily_history", stamp(_unseen_daily(spark, d), DAILY_TUPLE)).drop("id")
 
 
 def summary_ingest(spark: SparkSession, d: str) -> DataFrame:
-    """Summary tuples of all summary polls never seen before, with their first-seen time."""
-    table = summary.summary_table(_polls(spark, d), dedupe=False)
-    return new_summary_tuples(table, _t(spark, d, "summary_history"))
+    """Store the summary snapshots and never seen tuples of all summary polls; returns the tuples appended."""
+    store = StateStore(spark, new_run_root(spark, "summary-ingest"))
+    _replaced(spark, d, store, "summary", _latest_summary(spark, d))
+    new = new_summary_tuples(summary.summary_table(_polls(spark, d), dedupe=False), _t(spark, d, "summary_history"))
+    return _appended(store, "summary_history", stamp(new, SUMMARY_TUPLE)).drop("id")
 
 
 def ingest_stamp(spark: SparkSession, d: str) -> DataFrame:
     """New daily history rows with a repeatable 64-bit id."""
-    return stamp(daily_ingest(spark, d), DAILY_TUPLE)
+    return stamp(_unseen_daily(spark, d), DAILY_TUPLE)
 
 
 def revision_counts(spark: SparkSession, d: str) -> DataFrame:
@@ -327,12 +358,12 @@ def alert_high_water(spark: SparkSession, d: str) -> DataFrame:
 
 def join_last_alert(spark: SparkSession, d: str) -> DataFrame:
     """Latest snapshot rows with their key's high-water mark."""
-    return ch.join_last_alert(snapshot_replace_daily(spark, d), _t(spark, d, "alert_log"))
+    return ch.join_last_alert(_latest_daily(spark, d), _t(spark, d, "alert_log"))
 
 
 def positive_today(spark: SparkSession, d: str) -> DataFrame:
     """Latest snapshot rows that are positive and dated on their poll's day."""
-    return ch.positive_today(snapshot_replace_daily(spark, d))
+    return ch.positive_today(_latest_daily(spark, d))
 
 
 def above_high_water(spark: SparkSession, d: str) -> DataFrame:
@@ -347,7 +378,7 @@ def within_follow_up(spark: SparkSession, d: str) -> DataFrame:
 
 def detect_changes(spark: SparkSession, d: str) -> DataFrame:
     """Rows of each feed's newest daily snapshot that deserve an alert."""
-    return ch.detect_changes(snapshot_replace_daily(spark, d), _t(spark, d, "alert_log"))
+    return ch.detect_changes(_latest_daily(spark, d), _t(spark, d, "alert_log"))
 
 
 def burst_guard(spark: SparkSession, d: str) -> DataFrame:
@@ -402,10 +433,11 @@ def webhook_payload(spark: SparkSession, d: str) -> DataFrame:
 
 
 def alert_log_append(spark: SparkSession, d: str) -> DataFrame:
-    """The alert log after appending every change of the newest polls, guard or not."""
-    log = _t(spark, d, "alert_log").select("feed_id", "ts", "rec_dt", "rec_territory", "rec_value")
-    new = detect_changes(spark, d).select("feed_id", F.col("poll_ts").alias("ts"), "rec_dt", "rec_territory", "rec_value")
-    return log.unionByName(new)
+    """The stored alert log after appending every change of the newest polls, guard or not."""
+    store = _seeded_store(spark, d, "alert-log")
+    columns = ["feed_id", "ts", "rec_dt", "rec_territory", "rec_value"]
+    _appended(store, "alert_log", detect_changes(spark, d).withColumnRenamed("poll_ts", "ts").select(*columns))
+    return store.read("alert_log").select(*columns)
 
 
 # --- replay over all polls ---------------------------------------------------------
@@ -450,10 +482,10 @@ def alert_feed(spark: SparkSession, d: str) -> DataFrame:
 
 
 def alert_outbox(spark: SparkSession, d: str) -> DataFrame:
-    """Released alerts routed to every enabled delivery channel."""
-    rendered = alert_feed(spark, d)
-    statuses = alerts.envelope(rendered, _t(spark, d, "feeds"))
-    return alerts.route(statuses, _t(spark, d, "channels"))
+    """Released alerts routed to every enabled delivery channel, as appended to the outbox."""
+    statuses = alerts.envelope(alert_feed(spark, d), _t(spark, d, "feeds"))
+    rows = alerts.route(statuses, _t(spark, d, "channels"))
+    return _appended(StateStore(spark, new_run_root(spark, "outbox")), "outbox", rows)
 
 
 def late_edits(spark: SparkSession, d: str) -> DataFrame:
@@ -504,7 +536,7 @@ def poll_cycle(spark: SparkSession, d: str) -> DataFrame:
 def _streamed(spark: SparkSession, d: str, name: str) -> StateStore:
     store = _seeded_store(spark, d, name)
     run_until_caught_up(
-        spark, d, store, _dimensions(spark, d), f"{store.root}/_checkpoint", file_glob="sheet_polls.parquet"
+        spark, src.table_pattern(d, "sheet_polls"), store, _dimensions(spark, d), f"{store.root}/_checkpoint"
     )
     return store
 

@@ -36,10 +36,10 @@ def duplicate_landings(polls: DataFrame) -> DataFrame:
     """Polls whose response landed more than once, and whether the copies are identical.
 
     Copies are compared through a 64-bit hash of every column, so only keys
-    and hashes are shuffled.
+    and hashes are shuffled. Grids are hashed as JSON, which tells rows from cells.
     """
     hashed = polls.select(
-        *LANDING_KEY, F.xxhash64("feed_id", "poll_ts", "tab", "values", "landed_ts").alias("h")
+        *LANDING_KEY, F.xxhash64(*LANDING_KEY, F.to_json(F.struct("values")), "landed_ts").alias("h")
     )
     return (
         hashed.groupBy(*LANDING_KEY)
@@ -123,10 +123,13 @@ def downward_corrections(series: DataFrame, polls: DataFrame) -> DataFrame:
     return consecutive_changes(series, polls).filter(F.col("new_value") < F.col("old_value"))
 
 
-def summary_measure_deltas(table: DataFrame) -> DataFrame:
-    """Measure changes between consecutive summary polls of territories listed once in both."""
+def summary_measure_deltas(table: DataFrame, polls: DataFrame) -> DataFrame:
+    """Measure changes between consecutive summary polls of territories listed once in both.
+
+    The order is that of all successful polls, so one without any usable row still parts its neighbours.
+    """
     order = (
-        table.select("feed_id", "poll_ts").distinct()
+        polls.filter("tab = 'summary' and values is not null").select("feed_id", "poll_ts").distinct()
         .withColumn("prev_ts", F.lag("poll_ts").over(Window.partitionBy("feed_id").orderBy("poll_ts")))
     )
     counted = table.withColumn(

@@ -5,15 +5,14 @@ than once; every job counts it once. A failed fetch lands with ``values`` null
 and must change no state.
 
 Scale notes. The landed table is the large one and its ``values`` payload
-dominates its size, so every choice here avoids shuffling the payload:
-de-duplication groups the key columns only and shuffles payload only for keys
-that really landed twice, and "newest poll per feed" is a key-only aggregate
-followed by a semi join that adaptive execution turns into a broadcast when
-the key side is small.
+dominates its size, so copies and newest polls are found from the key columns
+alone. What they leave to remove or keep is a short list of rows, which the
+planner broadcasts when it is small; otherwise the payload is shuffled once.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,28 +39,31 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 
+def table_pattern(tables_dir: str, name: str) -> str:
+    """A pattern that matches the table's path alone, for streams, whether it is a file or a folder."""
+    return table_path(tables_dir, name)[:-1] + "[t]"
+
+
 def distinct_landings(polls: DataFrame, landed: DataFrame | None = None) -> DataFrame:
     """Keep one landing per (feed_id, poll_ts, tab).
 
-    Repeated landings are found from the key columns alone, taken from
-    ``landed`` (by default ``polls`` itself). Passing the unfiltered landed
-    table lets that count read only the three key columns, never the
-    payload. Only the landings of repeated keys are shuffled to drop their
-    copies; all others pass through. The repeated-key side of the join is an
-    aggregate, so adaptive execution measures it and broadcasts it only when
-    it is actually small.
+    Surplus copies are listed by their place in the files, found from the key
+    columns of ``landed`` (by default ``polls`` itself) without reading the
+    payload, and removed by one anti join. Rows that no longer know their place,
+    such as those of a micro-batch, are grouped by key instead.
     """
-    source = polls if landed is None else landed
+    place = F.struct("_metadata.file_path", "_metadata.row_index").alias("_place")
+    try:
+        placed = polls.select("*", place)
+        keys = (polls if landed is None else landed).select(*LANDING_KEY, place)
+    except AnalysisException:
+        return polls.dropDuplicates(LANDING_KEY)
     repeated = (
-        source.select(*LANDING_KEY)
-        .groupBy(*LANDING_KEY)
-        .agg(F.count(F.lit(1)).alias("_copies"))
-        .filter("_copies > 1")
+        keys.groupBy(*LANDING_KEY).agg(F.min("_place").alias("_kept"), F.count(F.lit(1)).alias("_copies"))
+        .filter("_copies > 1").drop("_copies")
     )
-    tagged = polls.join(repeated, LANDING_KEY, "left")
-    once = tagged.filter(F.col("_copies").isNull()).drop("_copies")
-    deduped = tagged.filter(F.col("_copies").isNotNull()).drop("_copies").dropDuplicates(LANDING_KEY)
-    return once.unionByName(deduped)
+    surplus = keys.join(repeated, LANDING_KEY).filter("_place != _kept").select("_place")
+    return placed.join(surplus, "_place", "left_anti").select(*polls.columns)
 
 
 def successful(polls: DataFrame, tab: str | None = None) -> DataFrame:

@@ -22,18 +22,17 @@ from sheetpulse.sources.state import StateStore
 
 
 def landed_stream(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None, file_glob: str | None = None
+    spark: SparkSession, landings: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Landed responses in a folder as a stream, read with their declared schema.
+    """Landed responses as a stream, read with their declared schema.
 
-    ``file_glob`` restricts the stream to matching file names in the folder.
+    ``landings`` is a folder of Parquet files, or a pattern of paths; only a
+    pattern can name a single file, as a stream watches folders.
     """
     reader = spark.readStream.schema(LANDED_POLL)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(landings)
 
 
 def start_polling(
@@ -44,7 +43,6 @@ def start_polling(
     checkpoint: str,
     interval: str | None = "60 seconds",
     files_per_batch: int | None = None,
-    file_glob: str | None = None,
 ) -> StreamingQuery:
     """Start the polling stream; ``interval=None`` handles what has landed and stops."""
     store.create_missing()
@@ -52,7 +50,7 @@ def start_polling(
     def handle(batch: DataFrame, batch_id: int) -> None:
         process_landings(batch, batch_id, store, dims)
 
-    writer = landed_stream(spark, landing_folder, files_per_batch, file_glob).writeStream.foreachBatch(handle)
+    writer = landed_stream(spark, landing_folder, files_per_batch).writeStream.foreachBatch(handle)
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     return writer.start()
@@ -65,10 +63,9 @@ def run_until_caught_up(
     dims: Dimensions,
     checkpoint: str,
     files_per_batch: int | None = None,
-    file_glob: str | None = None,
 ) -> None:
     """Handle everything landed so far, then stop."""
-    query = start_polling(spark, landing_folder, store, dims, checkpoint, None, files_per_batch, file_glob)
+    query = start_polling(spark, landing_folder, store, dims, checkpoint, None, files_per_batch)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

@@ -6,6 +6,10 @@ from pyspark.sql import SparkSession
 
 # Collected timestamps are rendered in the process zone; keep it UTC like the session.
 os.environ["TZ"] = "UTC"
+# Python workers import the library too.
+os.environ["PYTHONPATH"] = os.pathsep.join(
+    [os.path.dirname(os.path.dirname(os.path.abspath(__file__))), *filter(None, [os.environ.get("PYTHONPATH")])]
+)
 
 
 @pytest.fixture(scope="session")
