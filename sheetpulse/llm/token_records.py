@@ -33,9 +33,9 @@ from sheetpulse.llm.text_arrays import slices
 
 HEAD = struct.Struct("<QI")
 #: Documents per shard, so that one task holds a shard easily.
-SHARD_DOCS = 5_000
+SHARD_DOCS = 3_000
 #: Text chunks whose ids a worker remembers.
-CACHED_CHUNKS = 500_000
+CACHED_CHUNKS = 200_000
 
 _SPACE = "\t\n\v\f\r \x85\xa0  -     　"
 # White space with the word after it. The tokenizer never joins a word with the space that follows it.

@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from sheetpulse.llm.text_arrays import code_points, slices
 
 LENGTHS = (4, 5, 6)
-BITS = 22
+BITS = 21
 #: Labelled texts per class that the model is fitted on.
 PER_CLASS = 1500
 #: N-grams kept, those that tell the classes apart best.
-FEATURES = 20_000
+FEATURES = 5_000
 
 
 def gram_buckets(texts: list[str | None]):
@@ -66,7 +66,7 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(total, -500, 500)))
 
 
-def fit(texts: list[str | None], labels: np.ndarray, toxic_share: float = 0.5, rounds: int = 300, ridge: float = 1e-3) -> ToxicityModel:
+def fit(texts: list[str | None], labels: np.ndarray, toxic_share: float = 0.5, rounds: int = 150, ridge: float = 1e-3) -> ToxicityModel:
     """Fit the classifier; ``toxic_share`` is the share of toxic texts where it will be used.
 
     With one class only, every text gets that class's share.
@@ -77,9 +77,13 @@ def fit(texts: list[str | None], labels: np.ndarray, toxic_share: float = 0.5, r
     toxic, clean = labels.sum(), len(labels) - labels.sum()
     if not toxic or not clean:
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), prior)
-    text, bucket = contained(texts, np.ones(1 << BITS, bool))
-    seen = np.bincount(bucket, minlength=1 << BITS)
-    in_toxic = np.bincount(bucket, labels[text], 1 << BITS)
+    # Counted slice by slice, so that memory doesn't grow with the texts.
+    everything = np.ones(1 << BITS, bool)
+    seen, in_toxic = np.zeros(1 << BITS, np.float32), np.zeros(1 << BITS, np.float32)
+    for a, b in slices(texts):
+        text, bucket = contained(texts[a:b], everything)
+        seen += np.bincount(bucket, minlength=1 << BITS)
+        in_toxic += np.bincount(bucket, labels[text + a], 1 << BITS)
     ratio = np.log((in_toxic + 1) / (toxic + 2)) - np.log((seen - in_toxic + 1) / (clean + 2))
     # How far the toxic count lies from what independence would give, in standard deviations.
     expected = seen * toxic / len(labels)
@@ -88,8 +92,8 @@ def fit(texts: list[str | None], labels: np.ndarray, toxic_share: float = 0.5, r
     chosen = chosen[surprise[chosen] > 2]
     place = np.full(1 << BITS, -1, np.int32)
     place[chosen] = np.arange(len(chosen))
-    used = place[bucket] >= 0
-    row, column = text[used], place[bucket[used]]
+    row, bucket = contained(texts, place >= 0)
+    column = place[bucket]
     value = ratio[chosen][column]
     share = np.where(labels > 0, 0.5 / toxic, 0.5 / clean)  # both classes weigh the same
     weight, bias = np.zeros(len(chosen)), 0.0
@@ -99,7 +103,7 @@ def fit(texts: list[str | None], labels: np.ndarray, toxic_share: float = 0.5, r
         wrong = (guess - labels) * share
         slope = np.append(np.bincount(column, wrong[row] * value, len(chosen)) + ridge * weight, wrong.sum())
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
-        move = 0.02 * (mean / (1 - 0.9**t)) / (np.sqrt(square / (1 - 0.99**t)) + 1e-8)
+        move = 0.04 * (mean / (1 - 0.9**t)) / (np.sqrt(square / (1 - 0.99**t)) + 1e-8)
         weight, bias = weight - move[:-1], bias - move[-1]
     return ToxicityModel(chosen, weight * ratio[chosen], bias + prior)
 
