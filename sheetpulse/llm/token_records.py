@@ -5,7 +5,8 @@ index (``index``, Parquet). Each record of a shard is, in little-endian order:
 
     8 bytes   length n of the data
     4 bytes   masked CRC-32 of those 8 bytes
-    n bytes   data: doc_id (signed 64-bit), then the token ids (unsigned 32-bit)
+    n bytes   data: doc_id (signed 64-bit), bytes per id (unsigned 8-bit: 2 for
+              vocabularies of up to 65,536 ids, else 4), then the token ids
     4 bytes   masked CRC-32 of the data
     1 byte    line feed
 
@@ -32,10 +33,11 @@ from pyspark.sql import functions as F
 from sheetpulse.llm.text_arrays import slices
 
 HEAD = struct.Struct("<QI")
+PREFIX = "<qB"
 #: Documents per shard, so that one task holds a shard easily.
 SHARD_DOCS = 3_000
 #: Text chunks whose ids a worker remembers.
-CACHED_CHUNKS = 200_000
+CACHED_CHUNKS = 400_000
 
 _SPACE = "\t\n\v\f\r \x85\xa0  -     　"
 # White space with the word after it. The tokenizer never joins a word with the space that follows it.
@@ -53,6 +55,11 @@ def frame(data: bytes) -> bytes:
     return b"".join((length, struct.pack("<I", masked_crc(length)), data, struct.pack("<I", masked_crc(data)), b"\n"))
 
 
+def token_ids(data: bytes) -> np.ndarray:
+    """The ids in a record's data, as unsigned 32-bit integers."""
+    return np.frombuffer(data, f"<u{data[8]}", offset=9).astype("<u4")
+
+
 def unframe(shard: bytes) -> Iterator[tuple[int, bytes]]:
     """(offset, data) of each record; damaged records raise ValueError."""
     at = 0
@@ -82,20 +89,28 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
+        # Chunks used lately, and those used before them; the latter are forgotten first.
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
-        out = []
+        """The ids of each text as little-endian unsigned integers of ``width`` bytes."""
+        out, kind = [], "H" if self.width == 2 else "I"
         for a, b in slices(texts):
             chunks = [_CHUNK.findall(t or "") for t in texts[a:b]]
-            if len(self.known) > CACHED_CHUNKS:
-                self.known.clear()
-            new = list({c for text in chunks for c in text}.difference(self.known))
+            if len(self.known) > CACHED_CHUNKS // 2:
+                self.older, self.known = self.known, {}
+            new = []
+            for chunk in {c for text in chunks for c in text}.difference(self.known):
+                if (ids := self.older.get(chunk)) is None:
+                    new.append(chunk)
+                else:
+                    self.known[chunk] = ids
             for i in range(0, len(new), 10_000):
                 for chunk, found in zip(new[i:], self.tokenizer.encode_batch(new[i : i + 10_000], add_special_tokens=False)):
                     ids = found.ids
-                    self.known[chunk] = struct.pack(f"<{len(ids)}I", *ids)
+                    self.known[chunk] = struct.pack(f"<{len(ids)}{kind}", *ids)
             out += [b"".join(map(self.known.__getitem__, text)) for text in chunks]
         return out
 
@@ -116,10 +131,11 @@ def write_records(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0)
     """
 
     def records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        end = struct.pack("<I", end_id)
+        encoder = _encoder(tokenizer)
+        end = end_id.to_bytes(encoder.width, "little")
         for batch in batches:
-            ids = _encoder(tokenizer).encode(batch["text"].tolist())
-            yield pd.DataFrame({"record": [frame(struct.pack("<q", d) + i + end)[:-1] for d, i in zip(batch["doc_id"], ids)]})
+            ids = encoder.encode(batch["text"].tolist())
+            yield pd.DataFrame({"record": [frame(struct.pack(PREFIX, d, encoder.width) + i + end)[:-1] for d, i in zip(batch["doc_id"], ids)]})
 
     shards = -(-docs.count() // SHARD_DOCS) or 1
     (
@@ -131,37 +147,39 @@ def write_records(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0)
 
 
 def read_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Every record, read from the shards: shard, first_id (the shard's smallest doc_id), offset, start_in_shard, doc_id, n_tokens, ids."""
+    """Every record, read from the shards: shard, first_id (the shard's smallest doc_id), offset and length of the data, start_in_shard, doc_id, n_tokens, ids (32-bit)."""
+
+    kinds = "shard string, first_id long, offset long, length long, start_in_shard long, doc_id long, n_tokens long, ids binary"
+    columns = [c.split()[0] for c in kinds.split(", ")]
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
-                offsets, data = zip(*unframe(content)) if content else ((), ())
-                counts = np.array([len(d) // 4 - 2 for d in data], np.int64)
-                doc_ids = [struct.unpack_from("<q", d)[0] for d in data]
-                rows = pd.DataFrame({
-                    "shard": path.rsplit("/", 1)[-1], "first_id": min(doc_ids, default=0), "offset": offsets,
-                    "start_in_shard": np.cumsum(counts) - counts, "doc_id": doc_ids, "n_tokens": counts, "ids": [d[8:] for d in data],
-                })
-                for i in range(0, len(rows), 1000):
-                    yield rows[i : i + 1000]
+                first_id, start, rows = None, 0, []
+                for offset, data in unframe(content):
+                    doc_id, ids = struct.unpack_from(PREFIX, data)[0], token_ids(data)
+                    first_id = doc_id if first_id is None else first_id
+                    rows.append((path.rsplit("/", 1)[-1], first_id, offset, len(data), start, doc_id, len(ids), ids.tobytes()))
+                    start += len(ids)
+                    if len(rows) == 500:
+                        yield pd.DataFrame(rows, columns=columns)
+                        rows = []
+                yield pd.DataFrame(rows, columns=columns)
 
     shards = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(f"{folder}/records")
-    return shards.select("path", "content").mapInPandas(
-        parse, "shard string, first_id long, offset long, start_in_shard long, doc_id long, n_tokens long, ids binary"
-    )
+    return shards.select("path", "content").mapInPandas(parse, kinds)
 
 
 def _index(spark: SparkSession, folder: str) -> DataFrame:
     rows = read_shards(spark, folder).select(
-        "shard", "first_id", "offset", "start_in_shard", "doc_id", "n_tokens", F.crc32("ids").alias("ids_crc32")
+        "shard", "first_id", "offset", "length", "start_in_shard", "doc_id", "n_tokens", F.crc32("ids").alias("ids_crc32")
     )
     rows = rows.checkpoint()
     shards = rows.groupBy("shard", "first_id").agg(F.sum("n_tokens").alias("ids"))
     before = F.sum("ids").over(Window.orderBy("first_id", "shard")) - F.col("ids")
     return rows.join(shards.select("shard", before.alias("before")), "shard").select(
         "doc_id", (F.col("before") + F.col("start_in_shard")).alias("start"), "n_tokens", "ids_crc32",
-        "shard", "offset", (F.col("n_tokens") * 4 + 8).alias("length"),
+        "shard", "offset", "length",
     )
 
 
