@@ -215,8 +215,8 @@ def _positions(docs: DataFrame, scorer: Scorer) -> np.ndarray:
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     """Log10 probability of every text under a model learnt from ``training``.
 
-    ``docs`` needs a unique doc_id and text, ``training`` text; other columns
-    are left out. Tokens are words (runs without ASCII white space, A-Z as a-z)
+    ``docs`` needs doc_id and text, ``training`` text; other columns are left
+    out. Rows that share an id are scored each for itself. Tokens are words (runs without ASCII white space, A-Z as a-z)
     and one end per text. The result has doc_id, n_tokens, n_known (tokens that
     occur in training), train_tokens, base_score (by smoothed token counts
     alone) and score (by the model). Null and empty texts are an end alone.
@@ -253,18 +253,18 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     scored = docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
         score,
         "doc_id long, n_tokens long, n_frequent long, n_other long, frequent double, frequent_other double, by_class double, rare array<long>",
-    ).checkpoint()
+    ).withColumn("row", F.monotonically_increasing_id()).checkpoint()
     least = int(scorer.counts.min()) if len(scorer.counts) else 0
     rare = (
-        scored.select("doc_id", F.explode("rare").alias("token"))
+        scored.select("row", F.explode("rare").alias("token"))
         .join(counts.filter(F.col("n") <= least), "token", "left")
-        .groupBy("doc_id").agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)).alias("rare_weight"), F.count("n").alias("rare_known"))
+        .groupBy("row").agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)).alias("rare_weight"), F.count("n").alias("rare_known"))
     )
     # The smoothed counts of all tokens, and of those without a class of their own, an unknown one included.
     everything = total + SMOOTHING * (distinct + 1)
     others = float(classes[-1]) + SMOOTHING * (distinct - scorer.single + 1)
     rare_weight = F.coalesce("rare_weight", F.lit(0.0))
-    return scored.drop("rare").join(rare, "doc_id", "left").select(
+    return scored.drop("rare").join(rare, "row", "left").select(
         "doc_id", "n_tokens", (F.col("n_frequent") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("frequent") + rare_weight - F.col("n_tokens") * float(np.log10(everything))).alias("base_score"),

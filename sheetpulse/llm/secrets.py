@@ -152,28 +152,24 @@ def quick_test(rule: Rule) -> str:
 
 
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + EXTRA_RULES) -> DataFrame:
-    """(doc_id, spans) for every document; spans are (start, place, kind, end) by start, then by place of the rule.
+    """(doc_id, spans) for every row; spans are (start, place, kind, end) by start, then by place of the rule.
 
-    ``docs`` needs a unique doc_id and text; other columns are left out. Null
-    and empty texts have no spans; an empty table gives an empty result.
-    Searching through the index finds the same spans as searching every text
-    with every rule.
+    ``docs`` needs doc_id and text; other columns are left out. Null and empty
+    texts have no spans; rows that share an id, or have none, are searched each
+    for itself; an empty table gives an empty result. Searching through the
+    index finds the same spans as searching every text with every rule.
     """
     docs = docs.select("doc_id", "text")
-    placed = list(enumerate(rules))
-    indexed = [(i, r) for i, r in placed if trigram_query(r.pattern)]
-    scanned = [(i, r) for i, r in placed if not trigram_query(r.pattern)]
+    queried = [r for r in rules if trigram_query(r.pattern)]
+    if queried:
+        found = candidates(docs, queried).withColumnRenamed("doc_id", "_id")
+        docs = docs.join(found, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
     none = F.array().cast("array<struct<start:int,place:int,kind:string,end:int>>")
-    everywhere = docs.select("doc_id", F.concat(none, *[F.coalesce(spans(F.col("text"), r, i), none) for i, r in scanned]).alias("everywhere"))
-    if indexed:
-        verified = docs.join(candidates(docs, [r for _, r in indexed]), "doc_id").select(
-            "doc_id",
-            F.concat(*[F.when(F.array_contains("kinds", r.kind), spans(F.col("text"), r, i)).otherwise(none) for i, r in indexed]).alias("verified"),
-        )
-        everywhere = everywhere.join(verified, "doc_id", "left")
-    else:
-        everywhere = everywhere.withColumn("verified", none)
-    return everywhere.select("doc_id", F.array_sort(F.concat("everywhere", F.coalesce("verified", none))).alias("spans"))
+    matches = [
+        F.when(F.array_contains("kinds", r.kind), spans(F.col("text"), r, i)) if r in queried else spans(F.col("text"), r, i)
+        for i, r in enumerate(rules)
+    ]
+    return docs.select("doc_id", F.array_sort(F.concat(none, *[F.coalesce(m, none) for m in matches])).alias("spans"))
 
 
 def span_text(found: Column) -> Column:
