@@ -91,31 +91,31 @@ def stale_feeds(polls: DataFrame, feeds: DataFrame) -> DataFrame:
 def consecutive_changes(series: DataFrame, polls: DataFrame) -> DataFrame:
     """Per consecutive pair of a feed's distinct successful daily polls, keys whose value changed.
 
-    The pairing is computed on poll keys only (one row per poll); key values
-    are then joined on (feed, previous poll, key), an equi join.
+    A key's values in poll order stand next to each other in one window, which
+    shares its shuffle with the sums; only changed values are then checked for
+    a poll in between that lacks the key.
     """
     order = (
         polls.filter((F.col("tab") == "daily") & F.col("values").isNotNull())
         .select("feed_id", "poll_ts").distinct()
         .withColumn("prev_ts", F.lag("poll_ts").over(Window.partitionBy("feed_id").orderBy("poll_ts")))
-        .filter(F.col("prev_ts").isNotNull())
     )
-    values = series_key_values(series)
-    new = values.join(order, ["feed_id", "poll_ts"], "inner")
-    old = values.select(
-        "feed_id", F.col("poll_ts").alias("prev_ts"), "rec_dt", "rec_territory", F.col("value").alias("old_value")
+    key = ["feed_id", "rec_dt", "rec_territory"]
+    by_time = Window.partitionBy(*key).orderBy("poll_ts")
+    changed = (
+        series_key_values(series.repartition(*key))
+        .withColumn("prev_ts", F.lag("poll_ts").over(by_time))
+        .withColumn("old_value", F.lag("value").over(by_time))
+        .filter("value != old_value")
     )
-    return new.join(old, ["feed_id", "prev_ts", "rec_dt", "rec_territory"], "inner").select(
+    return changed.join(order, ["feed_id", "poll_ts", "prev_ts"]).select(
         "feed_id", "poll_ts", "rec_dt", "rec_territory", "old_value", F.col("value").alias("new_value")
     )
 
 
 def late_edits(series: DataFrame, polls: DataFrame) -> DataFrame:
     """Changes to dates before the poll's own day between consecutive polls."""
-    pairs = consecutive_changes(series, polls)
-    return pairs.filter(
-        (F.col("rec_dt") < utc_date(F.col("poll_ts"))) & (F.col("old_value") != F.col("new_value"))
-    )
+    return consecutive_changes(series, polls).filter(F.col("rec_dt") < utc_date(F.col("poll_ts")))
 
 
 def downward_corrections(series: DataFrame, polls: DataFrame) -> DataFrame:

@@ -27,4 +27,27 @@ def test_territory_churn(spark):
 def test_territory_churn_runs_on_tables(spark, sf001):
     df = catalog.territory_churn(spark, sf001)
     assert [f.name for f in df.schema.fields] == ["feed_id", "poll_ts", "rec_territory", "change"]
-    assert df.count() >= 0
+    assert {r.change for r in df.select("change").distinct().collect()} <= {"added", "removed"}
+
+
+def test_changes_between_consecutive_polls(spark):
+    hours = [dt.datetime(2020, 3, 18, h) for h in range(6)]
+
+    def grid(**counts):
+        return [["t"], [], [], ["", "Territory", "3/17/2020", "3/18/2020"]] + [["", t, *c] for t, c in counts.items()]
+
+    grids = [
+        grid(A=("5", "1"), B=("7", "1")),
+        grid(A=("6", "2")),  # A's past day rises; B is missing
+        None,  # a failed poll parts nothing
+        grid(A=("4", "1"), B=("9", "1")),  # A falls on both days; B is back, so it has nothing to compare with
+        [["t"], [], [], ["", "Territory", "3/17/2020"]],  # a successful poll without rows parts its neighbours
+        grid(A=("1", "0"), B=("1", "0")),
+    ]
+    rows = [("f", t, "daily", g, t) for t, g in zip(hours, grids)]
+    polls = spark.createDataFrame(rows + rows[1:2], LANDED_POLL)
+    series = daily.daily_series(polls)
+    past, today = dt.date(2020, 3, 17), dt.date(2020, 3, 18)
+    short = lambda df: sorted((r.poll_ts.hour, r.rec_dt, r.rec_territory, int(r.old_value), int(r.new_value)) for r in df.collect())
+    assert short(reports.late_edits(series, polls)) == [(1, past, "A", 5, 6), (3, past, "A", 6, 4)]
+    assert short(reports.downward_corrections(series, polls)) == [(3, past, "A", 6, 4), (3, today, "A", 2, 1)]
