@@ -37,11 +37,12 @@ PREFIX = "<qB"
 #: Documents per shard, so that one task holds a shard easily.
 SHARD_DOCS = 3_000
 #: Text chunks whose ids a worker remembers.
-CACHED_CHUNKS = 400_000
+CACHED_CHUNKS = 1_000_000
 
 _SPACE = "\t\n\v\f\r \x85\xa0  -     　"
-# White space with the word after it. The tokenizer never joins a word with the space that follows it.
-_CHUNK = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+# White space with the word after it. The tokenizer never joins a word with the space that
+# follows it, nor letters with the marks that follow them, so "word" and "word." share a chunk.
+_CHUNK = re.compile(f"[{_SPACE}]*[A-Za-zÀ-ÖØ-öø-ÿ]++(?!\\w)|[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 
 
 def masked_crc(data: bytes) -> int:
@@ -102,7 +103,7 @@ class Encoder:
             if len(self.known) > CACHED_CHUNKS // 2:
                 self.older, self.known = self.known, {}
             new = []
-            for chunk in {c for text in chunks for c in text}.difference(self.known):
+            for chunk in set().union(*chunks).difference(self.known):
                 if (ids := self.older.get(chunk)) is None:
                     new.append(chunk)
                 else:
