@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetpulse.functions.parsing import parse_daily_count, parse_label_date
-from sheetpulse.schemas import NUM
 from sheetpulse.sources.polls import utc_date
 
 # Layout of the daily grid: banner rows skipped, first kept column, kept width.
@@ -146,22 +145,6 @@ def series_entries(rows: DataFrame, today_only: bool = False) -> DataFrame:
     )
 
 
-def row_totals(rows: DataFrame) -> DataFrame:
-    """Per body row with a territory, the sum of its dated cells.
-
-    Summing inside the row avoids exploding cells just to add them up.
-    """
-    cells, header_dt = F.col("cells"), F.col("header_dt")
-    values = F.transform(
-        _positions(F.col("header"), lambda j: F.get(header_dt, j).isNotNull()),
-        lambda j: parse_daily_count(F.get(cells, j)),
-    )
-    total = F.aggregate(values, F.lit(0).cast(NUM), lambda acc, x: (acc + x).cast(NUM))
-    return rows.filter(has_territory(F.get(cells, 0))).select(
-        "feed_id", "poll_ts", "row_idx", F.get(cells, 0).alias("rec_territory"), total.alias("total")
-    )
-
-
 def header_rejects(headed: DataFrame, skip: int = DAILY_SKIP_ROWS, first: int = DAILY_FIRST_COL) -> DataFrame:
     """Header labels that are not dates, with how many territory cells each one costs.
 

@@ -488,16 +488,21 @@ def alert_outbox(spark: SparkSession, d: str) -> DataFrame:
     return _appended(StateStore(spark, new_run_root(spark, "outbox")), "outbox", rows)
 
 
+def outbox_by_channel(spark: SparkSession, d: str) -> DataFrame:
+    """Per delivery channel and UTC day, the outbox rows written, to watch delivery volume."""
+    return alert_outbox(spark, d).groupBy("channel", src.utc_date(F.col("poll_ts")).alias("day")).agg(
+        F.count(F.lit(1)).alias("n_rows")
+    )
+
+
 def late_edits(spark: SparkSession, d: str) -> DataFrame:
     """Changes to earlier dates between consecutive daily polls."""
-    p = _polls(spark, d)
-    return reports.late_edits(daily.daily_series(p), p)
+    return reports.late_edits(_polls(spark, d))
 
 
 def downward_corrections(spark: SparkSession, d: str) -> DataFrame:
     """Values that fell between consecutive daily polls."""
-    p = _polls(spark, d)
-    return reports.downward_corrections(daily.daily_series(p), p)
+    return reports.downward_corrections(_polls(spark, d))
 
 
 # --- state tables, the polling cycle and streams ---------------------------------
@@ -515,12 +520,12 @@ def _seeded_store(spark: SparkSession, d: str, name: str) -> StateStore:
 
 
 def typed_tables(spark: SparkSession, d: str) -> DataFrame:
-    """Create missing state tables, then report row and bad-row counts of the given ones.
+    """Create the state tables, load the given ones into them and report rows and bad rows as read back.
 
     Evaluating the report fails when any required column holds a null.
     """
-    StateStore(spark, new_run_root(spark, "typed-tables")).create_missing()
-    tables = {name: _t(spark, d, name) for name in ("alert_log", "daily_history", "summary_history")}
+    store = _seeded_store(spark, d, "typed-tables")
+    tables = {name: store.read(name) for name in ("alert_log", "daily_history", "summary_history")}
     return fail_on_bad_rows(required_nulls_report(tables))
 
 
@@ -575,3 +580,31 @@ def territory_churn(spark: SparkSession, d: str) -> DataFrame:
     """Territories added to or removed from each feed's daily grid between consecutive polls."""
     p = _polls(spark, d)
     return reports.territory_churn(daily.daily_series(p), p)
+
+
+def blind_feeds(spark: SparkSession, d: str) -> DataFrame:
+    """Feeds that can't alert, as the columns read from their newest daily grid lack the current day."""
+    return reports.blind_feeds(_polls(spark, d))
+
+
+def reporting_triangle(spark: SparkSession, d: str) -> DataFrame:
+    """Each date's count at the end of every polled day since, to correct late reporting."""
+    return reports.reporting_triangle(_polls(spark, d))
+
+
+def country_daily(spark: SparkSession, d: str) -> DataFrame:
+    """One daily series per country over all feeds, and how far the feeds disagree."""
+    return reports.country_daily(_latest_daily(spark, d), _t(spark, d, "country_aliases"))
+
+
+def retracted_alerts(spark: SparkSession, d: str) -> DataFrame:
+    """Announced counts, logged or replayed, that the newest grids no longer support."""
+    columns = ["feed_id", "rec_dt", "rec_territory", "rec_value"]
+    announced = _t(spark, d, "alert_log").select(*columns).unionByName(_replay(spark, d).filter("released").select(*columns))
+    return reports.retracted_alerts(announced, _latest_daily(spark, d), _polls(spark, d))
+
+
+def alert_latency(spark: SparkSession, d: str) -> DataFrame:
+    """Per alert released by the stream, the time since a poll first showed its value."""
+    series = daily.daily_series(_polls(spark, d), dedupe=False)
+    return reports.alert_latency(alert_stream(spark, d).filter("released"), series, _t(spark, d, "daily_history"))

@@ -77,10 +77,3 @@ def polls_of(polls: DataFrame, keys: DataFrame) -> DataFrame:
     """
     ok = successful(polls, DAILY)
     return distinct_landings(ok.join(keys.select("feed_id", "poll_ts").distinct(), ["feed_id", "poll_ts"], "left_semi"))
-
-
-def series_key_values(series: DataFrame) -> DataFrame:
-    """Per poll and key, the sum of the key's rows (a territory listed twice is summed)."""
-    return series.groupBy("feed_id", "poll_ts", "rec_dt", "rec_territory").agg(
-        F.sum("rec_value").alias("value")
-    )

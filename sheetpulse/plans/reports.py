@@ -5,10 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sheetpulse.functions.text import letters_key
-from sheetpulse.plans.daily import series_key_values
-from sheetpulse.schemas import LANDING_KEY, MEASURES
-from sheetpulse.sources.polls import utc_date
+from sheetpulse.functions.parsing import parse_label_date
+from sheetpulse.functions.text import letters_key, truncate_count
+from sheetpulse.operators.countries import with_country_code
+from sheetpulse.operators.grid import (
+    DAILY_FIRST_COL,
+    DAILY_SKIP_ROWS,
+    DAILY_WIDTH,
+    body_rows,
+    has_territory,
+    series_entries,
+    with_header,
+)
+from sheetpulse.operators.revisions import DAILY_TUPLE, first_seen
+from sheetpulse.plans.daily import DAILY, daily_polls, polls_of, series_from
+from sheetpulse.schemas import DAILY_KEY, LANDING_KEY, MEASURES, NUM
+from sheetpulse.sources.polls import newest_successful, successful, utc_date
 
 
 def feed_poll_health(polls: DataFrame) -> DataFrame:
@@ -70,16 +82,15 @@ def poll_gap_quantiles(polls: DataFrame, accuracy: int = 10_000) -> DataFrame:
 def stale_feeds(polls: DataFrame, feeds: DataFrame) -> DataFrame:
     """Registered feeds whose newest successful daily poll lags by over three intervals.
 
-    "Now" is the newest poll instant seen anywhere: a single value, fetched
-    once and used as a literal, so no join against a one-row table is needed.
+    "Now" is the newest poll instant seen anywhere.
     """
-    now = polls.agg(F.max("poll_ts")).first()[0]
+    now = polls.agg(F.max(F.unix_micros("poll_ts"))).scalar()
     last_ok = (
         polls.filter((F.col("tab") == "daily") & F.col("values").isNotNull())
         .groupBy("feed_id")
         .agg(F.max("poll_ts").alias("last_ok"))
     )
-    lag_micros = F.unix_micros(F.lit(now).cast("timestamp")) - F.unix_micros("last_ok")
+    lag_micros = now - F.unix_micros("last_ok")
     joined = feeds.select("feed_id", "poll_interval_sec").join(last_ok, "feed_id", "left")
     return joined.filter(
         F.col("last_ok").isNull() | (lag_micros > F.col("poll_interval_sec").cast("long") * F.lit(3_000_000))
@@ -88,39 +99,48 @@ def stale_feeds(polls: DataFrame, feeds: DataFrame) -> DataFrame:
     )
 
 
-def consecutive_changes(series: DataFrame, polls: DataFrame) -> DataFrame:
+def consecutive_changes(polls: DataFrame) -> DataFrame:
     """Per consecutive pair of a feed's distinct successful daily polls, keys whose value changed.
 
-    A key's values in poll order stand next to each other in one window, which
-    shares its shuffle with the sums; only changed values are then checked for
-    a poll in between that lacks the key.
+    A territory's sheet rows are compared with those of its previous poll as
+    text, in one window. Consecutive polls are mostly equal, so few cells are
+    left to be parsed, summed per key and compared.
     """
     order = (
-        polls.filter((F.col("tab") == "daily") & F.col("values").isNotNull())
-        .select("feed_id", "poll_ts").distinct()
+        successful(polls, DAILY).select("feed_id", "poll_ts").distinct()
         .withColumn("prev_ts", F.lag("poll_ts").over(Window.partitionBy("feed_id").orderBy("poll_ts")))
     )
-    key = ["feed_id", "rec_dt", "rec_territory"]
-    by_time = Window.partitionBy(*key).orderBy("poll_ts")
+    territory = ["feed_id", "rec_territory"]
+    by_time = Window.partitionBy(*territory).orderBy("poll_ts")
     changed = (
-        series_key_values(series.repartition(*key))
+        body_rows(with_header(daily_polls(polls)))
+        .withColumn("rec_territory", F.get("cells", F.lit(0))).filter(has_territory(F.col("rec_territory")))
+        .repartition(*territory)
+        .groupBy(*territory, "poll_ts").agg(F.collect_list(F.struct("header_dt", "cells")).alias("new"))
         .withColumn("prev_ts", F.lag("poll_ts").over(by_time))
-        .withColumn("old_value", F.lag("value").over(by_time))
-        .filter("value != old_value")
+        .withColumn("old", F.lag("new").over(by_time))
+        .filter("new != old")
+        .join(order, ["feed_id", "poll_ts", "prev_ts"])
     )
-    return changed.join(order, ["feed_id", "poll_ts", "prev_ts"]).select(
-        "feed_id", "poll_ts", "rec_dt", "rec_territory", "old_value", F.col("value").alias("new_value")
+    # Rows of the previous poll are numbered 0, those of this one 1.
+    numbered = lambda rows, n: F.transform(rows, lambda r: F.struct(F.lit(n).alias("row_idx"), r["header_dt"].alias("header_dt"), r["cells"].alias("cells")))
+    cells = series_entries(changed.select("feed_id", "poll_ts", F.inline(F.concat(numbered("old", 0), numbered("new", 1)))))
+    value = lambda n: F.sum(F.when(F.col("row_idx") == n, F.col("rec_value")))
+    return (
+        cells.groupBy("feed_id", "poll_ts", "rec_dt", "rec_territory")
+        .agg(value(0).alias("old_value"), value(1).alias("new_value"))
+        .filter("old_value != new_value")
     )
 
 
-def late_edits(series: DataFrame, polls: DataFrame) -> DataFrame:
+def late_edits(polls: DataFrame) -> DataFrame:
     """Changes to dates before the poll's own day between consecutive polls."""
-    return consecutive_changes(series, polls).filter(F.col("rec_dt") < utc_date(F.col("poll_ts")))
+    return consecutive_changes(polls).filter(F.col("rec_dt") < utc_date(F.col("poll_ts")))
 
 
-def downward_corrections(series: DataFrame, polls: DataFrame) -> DataFrame:
+def downward_corrections(polls: DataFrame) -> DataFrame:
     """Keys of any date whose value fell since the feed's previous poll."""
-    return consecutive_changes(series, polls).filter(F.col("new_value") < F.col("old_value"))
+    return consecutive_changes(polls).filter(F.col("new_value") < F.col("old_value"))
 
 
 def summary_measure_deltas(table: DataFrame, polls: DataFrame) -> DataFrame:
@@ -183,3 +203,76 @@ def territory_churn(series: DataFrame, polls: DataFrame) -> DataFrame:
         "feed_id", "poll_ts", "rec_territory",
         F.when(F.col("here").isNull(), F.lit("removed")).otherwise(F.lit("added")).alias("change"),
     )
+
+
+def blind_feeds(polls: DataFrame) -> DataFrame:
+    """Feeds whose newest daily grid has no column for the poll's own day among those that are read.
+
+    ``column_idx`` is where that day stands beyond them, if anywhere, and
+    ``last_dt`` the latest date that is read. Grids without a header have neither.
+    """
+    first, end = DAILY_FIRST_COL + 1, DAILY_FIRST_COL + DAILY_WIDTH
+    dates = F.transform(F.get("values", F.lit(DAILY_SKIP_ROWS)), parse_label_date)
+    newest = newest_successful(polls, DAILY).select("feed_id", "poll_ts", utc_date(F.col("poll_ts")).alias("today"), dates.alias("dates"))
+    read = F.slice("dates", first + 1, end - first)
+    beyond = F.slice("dates", end + 1, F.greatest(F.size("dates") - end, F.lit(0)))
+    place = F.array_position(beyond, F.col("today"))
+    return newest.filter(~F.coalesce(F.array_contains(read, F.col("today")), F.lit(False))).select(
+        "feed_id", "poll_ts", F.when(place > 0, place + (end - 1)).cast("int").alias("column_idx"), F.array_max(read).alias("last_dt")
+    )
+
+
+def reporting_triangle(polls: DataFrame) -> DataFrame:
+    """Each date's count as it stood in the last poll of every day since, by delay in days."""
+    day = utc_date(F.col("poll_ts"))
+    last = successful(polls, DAILY).groupBy("feed_id", day.alias("day")).agg(F.max("poll_ts").alias("poll_ts"))
+    known = series_from(polls_of(polls, last)).filter(F.col("rec_dt") <= day)
+    return (
+        known.groupBy("feed_id", "rec_dt", "rec_territory", "poll_ts").agg(F.sum("rec_value").cast(NUM).alias("rec_value"))
+        .select("feed_id", "rec_dt", "rec_territory", F.date_diff(day, "rec_dt").alias("delay_days"), "poll_ts", "rec_value")
+    )
+
+
+def country_daily(snapshot: DataFrame, aliases: DataFrame) -> DataFrame:
+    """One daily series per country over the newest grids of all feeds, with the range of what the feeds say.
+
+    A feed's value sums all its names of the country; the feed polled last gives ``rec_value``.
+    """
+    past = snapshot.filter(F.col("rec_dt") <= utc_date(F.col("poll_ts")))
+    per_feed = (
+        with_country_code(past, aliases).filter("iso2 is not null")
+        .groupBy("iso2", "rec_dt", "feed_id").agg(F.max("poll_ts").alias("poll_ts"), F.sum("rec_value").cast(NUM).alias("value"))
+    )
+    newest_first = F.struct(-F.unix_micros("poll_ts"), "feed_id")
+    return per_feed.groupBy("iso2", "rec_dt").agg(
+        F.count(F.lit(1)).alias("n_feeds"), F.min("value").alias("low"), F.max("value").alias("high"),
+        F.min_by("value", newest_first).alias("rec_value"),
+    )
+
+
+def retracted_alerts(announced: DataFrame, snapshot: DataFrame, polls: DataFrame) -> DataFrame:
+    """Keys whose newest count lies below the largest one announced, or is gone.
+
+    ``announced`` has DAILY_KEY and rec_value. Counts are compared as whole numbers, as messages give them.
+    """
+    newest = successful(polls, DAILY).groupBy("feed_id").agg(F.max("poll_ts").alias("poll_ts"))
+    largest = lambda rows, name: rows.groupBy(*DAILY_KEY).agg(truncate_count(F.max("rec_value")).alias(name))
+    return (
+        largest(announced.filter("rec_value is not null"), "announced_value")
+        .join(largest(snapshot, "current_value"), DAILY_KEY, "left").join(newest, "feed_id")
+        .filter("current_value is null or current_value < announced_value")
+        .select(*DAILY_KEY, "poll_ts", "announced_value", "current_value")
+    )
+
+
+def alert_latency(released: DataFrame, series: DataFrame, history: DataFrame) -> DataFrame:
+    """Per released alert, how long before it a poll first showed the value.
+
+    ``released`` has the alert's key, value and time ``ts``; ``history`` knows values seen before the polls of ``series``.
+    """
+    shown = series.select(*DAILY_TUPLE, "poll_ts").unionByName(history.select(*DAILY_TUPLE, F.col("ts").alias("poll_ts")))
+    first = first_seen(shown, DAILY_TUPLE).withColumnRenamed("ts", "first_ts")
+    seconds = F.floor((F.unix_micros("ts") - F.unix_micros("first_ts")) / 1_000_000).cast("long")
+    return released.join(first, DAILY_TUPLE).select(
+        "feed_id", "rec_dt", "rec_territory", "rec_value", "first_ts", "ts", seconds.alias("latency_sec")
+    )

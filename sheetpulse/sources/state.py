@@ -75,6 +75,16 @@ def new_run_root(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/sheetpulse/{name}-{uuid.uuid4().hex}"
 
 
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written to a fresh folder and read back.
+
+    Later steps then share one run of the work behind them, and the planner knows their size.
+    """
+    folder = new_run_root(rows.sparkSession, name)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.parquet(folder)
+
+
 class StateStore:
     """The state tables of one deployment under ``root``."""
 

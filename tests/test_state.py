@@ -57,3 +57,10 @@ def test_grids_that_differ_only_in_nesting_are_no_copies(spark):
         "feed_id string, poll_ts long, tab string, values array<array<string>>, landed_ts long",
     ).withColumn("poll_ts", F.timestamp_seconds("poll_ts")).withColumn("landed_ts", F.timestamp_seconds("landed_ts"))
     assert [r.identical for r in duplicate_landings(polls).collect()] == [False]
+
+
+def test_ids_stay_distinct_when_hashes_tie(spark):
+    from sheetpulse.operators.revisions import with_ids
+
+    ids = lambda: {r.key: r.id for r in with_ids(spark.range(6).select(F.col("id").alias("key")), F.lit(7).cast("long"), ["key"]).collect()}
+    assert len(set(ids().values())) == 6 and ids() == ids()
