@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sheetpulse.sources.state import checkpoint_root
+from sheetpulse.sources.state import checkpoint_root, numbered
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -95,6 +95,7 @@ def mix_sources(
     block_words: int = 16,
     shard_words: int = 1_000_000,
     seed: int = 7,
+    row: str | None = None,
 ) -> DataFrame:
     """How many words of each document the mixture takes.
 
@@ -103,14 +104,16 @@ def mix_sources(
     the document belongs to. ``weights`` may use source_rank (see
     source_targets). A document is taken whole once per full pass over its
     source; the last document of a quota may be taken in part. The order
-    depends on the seed, id and size only, so reruns agree.
+    depends on the seed, id and size only, so reruns agree. If ``row`` names a
+    column that tells the rows of ``docs`` apart, the result has it too.
 
     Null and empty texts have size 0 and take nothing; null sources form one
     source; repeated rows count as often as they occur; an empty table gives
     an empty result. No document is taken beyond ``max_epochs`` times.
     """
     checkpoint_root(docs.sparkSession)
-    slim = docs.select("doc_id", "source", word_count(F.col("text")).alias("size")).checkpoint()
+    own = [row] if row else []
+    slim = docs.select(*own, "doc_id", "source", word_count(F.col("text")).alias("size")).checkpoint()
     # Ranges of the random order small enough for one task, however large the source.
     words = slim.agg(F.sum("size")).first()[0] or 0
     ranges = max(1, words // 100_000)
@@ -128,7 +131,7 @@ def mix_sources(
     layout = ranges_before.alias("r").join(quotas.alias("q"), F.col("r.source").eqNullSafe(F.col("q.source"))).select(
         F.col("r.source").alias("from_source"), F.col("range").alias("from_range"), "words_before", "source_size", "target", "quota_words"
     )
-    within = Window.partitionBy("source", "range").orderBy("order", "doc_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = Window.partitionBy("source", "range").orderBy("order", "doc_id", *own).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     passes = F.when(F.col("source_size") > 0, F.floor(F.col("quota_words") / F.col("source_size"))).otherwise(F.lit(0))
     shards = max(1, round(words * total_share / shard_words))
     return (
@@ -138,19 +141,20 @@ def mix_sources(
         .withColumn("passes", passes.cast("long"))
         .withColumn("rest", F.col("quota_words") - F.col("passes") * F.col("source_size"))
         .select(
-            "doc_id", "size", "source_size", "target",
+            *own, "doc_id", "size", "source_size", "target",
             (F.col("passes") * F.col("size") + F.least("size", F.greatest(F.lit(0), F.col("rest") - F.col("start")))).cast("long").alias("taken"),
             F.when(F.col("quota_words") > F.col("start"), F.floor(F.col("start") * shards / F.col("quota_words"))).cast("int").alias("shard"),
         )
     )
 
 
-def repeat_taken(docs: DataFrame, mixture: DataFrame) -> DataFrame:
-    """The rows of ``docs`` as the mixture takes them: one copy for each full pass; a part of half or more counts as whole."""
-    copies = mixture.select("doc_id", F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size"))).otherwise(F.lit(1)).cast("int").alias("copies"))
-    chosen = copies.filter("copies > 0").withColumnRenamed("doc_id", "taken_id")
-    return (
-        docs.join(chosen, F.col("doc_id") == F.col("taken_id"))
-        .withColumn("copies", F.explode(F.sequence(F.lit(1), "copies")))
-        .select(*docs.columns)
-    )
+def repeat_taken(docs: DataFrame, weights: Column) -> DataFrame:
+    """The rows of ``docs`` as their mixture takes them: one copy for each full pass; a part of half or more counts as whole.
+
+    See mix_sources for the columns and weights. Every row is taken for
+    itself, also if its id is null or occurs again.
+    """
+    rows = numbered(docs, "mixed-rows", "_row")
+    copies = F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size"))).otherwise(F.lit(1)).cast("int")
+    chosen = mix_sources(rows, weights, row="_row").select("_row", copies.alias("_copies")).filter("_copies > 0")
+    return rows.join(chosen, "_row").withColumn("_copies", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)

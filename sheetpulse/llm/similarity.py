@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from sheetpulse.llm.components import connected_components
 from sheetpulse.llm.text_arrays import mix, offsets, slices, word_hashes
+from sheetpulse.sources.state import numbered
 
 #: Sets up to this size are cut into single shingles.
 FINE_SIZE = 64
@@ -264,7 +265,14 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
 
 
 def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """The document with the smallest id of every group, with its own columns."""
-    groups = similar_groups(docs, words, percent)
-    copies = groups.filter("doc_id != component_id").select(F.col("doc_id").alias("_copy"))
-    return docs.join(copies, F.col("doc_id") == F.col("_copy"), "left_anti")
+    """The row with the smallest id of every group, with its own columns.
+
+    Rows are grouped each for itself, also if their id is null or occurs
+    again; a row without an id is kept only if its whole group has none.
+    """
+    rows = numbered(docs, "grouped-rows", "_row")
+    groups = similar_groups(rows.select(F.col("_row").alias("doc_id"), "text"), words, percent)
+    members = groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"]
+    kept = members.groupBy("component_id").agg(first.alias("_row")).select("_row")
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)

@@ -116,6 +116,10 @@ class Encoder:
         return out
 
 
+#: Stands in a record for a missing doc_id.
+NO_ID = -(2**63)
+
+
 @lru_cache(1)
 def _encoder(path: str) -> Encoder:
     return Encoder(path)
@@ -127,8 +131,8 @@ def write_records(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0)
     ``docs`` needs doc_id and text; other columns are left out. ``tokenizer``
     is a byte-level tokenizers file present on every machine. ``end_id`` closes
     each document, so null and empty texts hold that id alone. Rows without a
-    doc_id can't be found again and are refused by the cast to a record;
-    repeated rows give repeated records. An empty table gives an empty index.
+    doc_id come first and have none in the index either; repeated rows give
+    repeated records. An empty table gives an empty index.
     """
 
     def records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -140,7 +144,7 @@ def write_records(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0)
 
     shards = -(-docs.count() // SHARD_DOCS) or 1
     (
-        docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id")
+        docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "text").repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id")
         .mapInPandas(records, "record binary").select(F.col("record").cast("string"))
         .write.option("lineSep", "\n").text(f"{folder}/records")
     )
@@ -168,7 +172,7 @@ def read_shards(spark: SparkSession, folder: str) -> DataFrame:
                 yield pd.DataFrame(rows, columns=columns)
 
     shards = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(f"{folder}/records")
-    return shards.select("path", "content").mapInPandas(parse, kinds)
+    return shards.select("path", "content").mapInPandas(parse, kinds).withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
 
 
 def _index(spark: SparkSession, folder: str) -> DataFrame:

@@ -85,6 +85,11 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.parquet(folder)
 
 
+def numbered(rows: DataFrame, name: str, column: str) -> DataFrame:
+    """``rows`` with a number of their own in ``column``, whatever their ids; written once, so that every later read sees the same numbers."""
+    return stored(rows.withColumn(column, F.monotonically_increasing_id()), name)
+
+
 class StateStore:
     """The state tables of one deployment under ``root``."""
 
