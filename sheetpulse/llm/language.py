@@ -20,6 +20,8 @@ from sheetpulse.llm.text_arrays import code_points, lower_letters, slices
 #: Labelled texts per language and characters of each that the automata are built from.
 SAMPLE_TEXTS = 48
 SAMPLE_CHARS = 1000
+#: Pieces that a longer text is sampled in, spread evenly from its first letter to its last.
+SAMPLE_PIECES = 8
 #: Distinct letters told apart; rarer ones count as one unknown letter.
 MOST_LETTERS = 4000
 #: Texts are parsed in blocks of this many characters, all blocks side by side.
@@ -28,15 +30,26 @@ PAD, GAP, UNKNOWN = 0, 1, 2
 UNDETERMINED = "und"
 
 
+def spread_sample(text: Column) -> Column:
+    """The words of a text, or SAMPLE_PIECES equal pieces from all over it if they have more than SAMPLE_CHARS characters."""
+    words = F.trim(F.regexp_replace(text, r"\P{L}+", " "))
+    size = SAMPLE_CHARS // SAMPLE_PIECES
+    starts = [F.floor((F.length(words) - size) * k / (SAMPLE_PIECES - 1)).cast("int") + 1 for k in range(SAMPLE_PIECES)]
+    return F.when(F.length(words) <= SAMPLE_CHARS, words).otherwise(F.concat_ws(" ", *[F.substring(words, at, F.lit(size)) for at in starts]))
+
+
 def sample_texts(docs: DataFrame, seed: int = 1) -> dict[str, str]:
-    """Per non-null ``lang``, text of up to SAMPLE_TEXTS of its documents, chosen by hash; the rest is not looked at."""
-    docs = docs.filter("lang is not null and text is not null").select("lang", "text", F.xxhash64(F.lit(seed), "text").alias("order"))
+    """Per non-null ``lang``, text of up to SAMPLE_TEXTS of its documents with letters, chosen by hash.
+
+    A language without any such document is left out.
+    """
+    docs = docs.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "text", F.xxhash64(F.lit(seed), "text").alias("order"))
     # The smallest hash in each of SAMPLE_TEXTS slots: one small row per slot, whatever a language's size.
     slots = docs.groupBy("lang", F.pmod("order", F.lit(SAMPLE_TEXTS)).alias("slot")).agg(F.min("order").alias("order"))
     chosen = slots.select("order").distinct().collect()
     rows = (
         docs.filter(F.col("order").isin([r[0] for r in chosen]))
-        .select("lang", F.substring("text", 1, SAMPLE_CHARS).alias("text")).distinct().collect()
+        .select("lang", spread_sample(F.col("text")).alias("text")).distinct().collect()
     ) if chosen else []
     samples: dict[str, list[str]] = {}
     for lang, text in sorted(map(tuple, rows)):
@@ -110,7 +123,8 @@ class Parser:
         self.code[0] = GAP
         width = len(letters) + UNKNOWN + 1
         self.tables = [phrase_table([c for c in self.code[t].tolist() if c != UNKNOWN], width) for t in texts]
-        self.cost = np.array([np.log(len(t) + 2) for t in texts])
+        # Pointing at a phrase costs no less than naming one of all letters, or else a few words of a language would explain any text.
+        self.cost = np.array([np.log(max(len(t), len(letters)) + 2) for t in texts])
 
     def phrases(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Number of phrases of each text (rows) in each language, and its number of letters."""
