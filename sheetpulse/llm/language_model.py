@@ -2,8 +2,9 @@
 
 The vectors of the last two words, each through a matrix of its own, predict
 the vector of the next one. The model covers the most frequent tokens and one
-class for all others, and is trained in numpy to tell real next words from
-noise. Scores are normalised exactly: as both context words add to the score
+class for all others, and is trained to tell real next words from noise. All
+training documents take part: each task fits the model to its own documents,
+and the results are averaged, in a few rounds with other documents each. Scores are normalised exactly: as both context words add to the score
 of the next, the normaliser of every pair of them comes from one matrix
 product.
 
@@ -23,15 +24,17 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sheetpulse.llm.text_arrays import mix, slices, word_hashes
+from sheetpulse.llm.text_arrays import slices, word_hashes
 from sheetpulse.sources.state import checkpoint_root
 
 #: Tokens that the model predicts one by one.
 MODEL_TOKENS = 1_024
 #: Tokens whose counts are sent to the executors.
 FREQUENT_TOKENS = 250_000
-#: Positions of the training documents that the model is trained on, spread evenly over all of them.
-TRAINING_POSITIONS = 400_000
+#: Rounds of training; each takes its share of the documents, and the tasks' models are averaged after it.
+ROUNDS = 3
+#: Small corpora are gone through repeatedly until the model has seen so many positions.
+LEAST_POSITIONS = 1_600_000
 DIMENSION = 32
 #: Stands for the end of a document; no word has this hash.
 END = np.uint64(0)
@@ -97,6 +100,15 @@ class LogBilinear:
     places: np.ndarray
     bias: np.ndarray
 
+    @classmethod
+    def untrained(cls, counts: np.ndarray, seed: int = 5) -> LogBilinear:
+        """The unigram distribution of the classes, whatever the context."""
+        rng = np.random.default_rng(seed)
+        return cls(
+            np.zeros((len(counts), DIMENSION), np.float32), rng.normal(0, 0.1, (len(counts), DIMENSION)).astype(np.float32),
+            np.stack([np.eye(DIMENSION), np.eye(DIMENSION) * 0.5]).astype(np.float32), np.log(noise_share(counts)).astype(np.float32),
+        )
+
     @cached_property
     def tables(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Scores by the word before and the next, by the one before that and the next, and the normaliser of every pair."""
@@ -112,46 +124,68 @@ class LogBilinear:
         return by_near[near, word] + by_far[far, word] - normaliser[near, far]
 
 
-def train(positions: np.ndarray, classes: int, counts: np.ndarray, seed: int = 5, batch: int = 2048, noise: int = 256, steps: int = 800) -> LogBilinear:
-    """Fit by noise-contrastive estimation on rows (far, near, word) of class numbers.
+def noise_share(counts: np.ndarray) -> np.ndarray:
+    return (counts + SMOOTHING) / (counts + SMOOTHING).sum()
+
+
+def row_sums(rows: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
+    """Sums of the vectors ``values`` by their row number."""
+    width = values.shape[1]
+    return np.bincount((rows[:, None] * width + np.arange(width)).ravel(), values.ravel(), n * width).reshape(n, width).astype(np.float32)
+
 
-    ``counts`` are the classes' corpus counts, which give the noise
-    distribution and the starting bias. Without positions the model is the
-    unigram distribution of the classes.
+class Trainer:
+    """Fits a model by noise-contrastive estimation, with steps that shrink as slopes add up.
+
+    ``counts`` are the classes' corpus counts, which give the noise distribution.
     """
-    rng = np.random.default_rng(seed)
-    share = (counts + SMOOTHING) / (counts + SMOOTHING).sum()
-    parts = {
-        "target": rng.normal(0, 0.1, (classes, DIMENSION)) * bool(len(positions)),
-        "context": rng.normal(0, 0.1, (classes, DIMENSION)),
-        "places": np.stack([np.eye(DIMENSION), np.eye(DIMENSION) * 0.5]),
-        "bias": np.log(share),
-    }
-    squares = {k: np.full(v.shape, 1e-6) for k, v in parts.items()}
-    log_noise = np.log(share * noise)
-    for step in range(steps if len(positions) else 0):
-        far, near, word = positions[rng.integers(0, len(positions), batch)].T
-        false = rng.choice(classes, noise, p=share)
-        target, context, places, bias = parts.values()
+
+    def __init__(self, model: LogBilinear, counts: np.ndarray, squares: dict[str, np.ndarray] | None = None, seed: int = 5):
+        self.parts = {k: getattr(model, k) for k in ("target", "context", "places", "bias")}
+        self.squares = squares or {k: np.full(v.shape, 1e-6, np.float32) for k, v in self.parts.items()}
+        self.share, self.rng, self.seen = noise_share(counts), np.random.default_rng(seed), 0
+
+    def learn(self, positions: np.ndarray, passes: int = 1, rate: float = 0.1, batch: int = 2048) -> None:
+        """Go ``passes`` times through all rows (far, near, word) of class numbers, each time in another order."""
+        self.seen += len(positions)
+        for _ in range(passes):
+            order = self.rng.permutation(len(positions))
+            for start in range(0, len(order), batch):
+                self._step(positions[order[start : start + batch]], rate)
+
+    def _step(self, rows: np.ndarray, rate: float, noise: int = 256) -> None:
+        far, near, word = rows.T
+        classes = len(self.share)
+        false = self.rng.choice(classes, noise, p=self.share)
+        log_noise = np.log(self.share * noise).astype(np.float32)
+        target, context, places, bias = self.parts.values()
         by_near, by_far = context[near], context[far]
         guess = by_near @ places[0] + by_far @ places[1]
         true_wrong = 1 / (1 + np.exp(-((guess * target[word]).sum(1) + bias[word] - log_noise[word]))) - 1
-        false_wrong = 1 / (1 + np.exp(-(guess @ target[false].T + bias[false] - log_noise[false])))
+        false_wrong = 1 / (1 + np.exp(-(guess @ target[false].T + (bias[false] - log_noise[false]))))
         by_guess = true_wrong[:, None] * target[word] + false_wrong @ target[false]
-        slopes = {k: np.zeros_like(v) for k, v in parts.items()}
-        np.add.at(slopes["target"], word, true_wrong[:, None] * guess)
-        np.add.at(slopes["target"], false, false_wrong.T @ guess)
-        np.add.at(slopes["bias"], word, true_wrong)
-        np.add.at(slopes["bias"], false, false_wrong.sum(0))
-        np.add.at(slopes["context"], near, by_guess @ places[0].T)
-        np.add.at(slopes["context"], far, by_guess @ places[1].T)
-        slopes["places"] = np.stack([by_near.T @ by_guess, by_far.T @ by_guess])
-        rate = 0.1 * (1 - step / steps)
-        for k in parts:
-            slope = slopes[k] / batch
-            squares[k] += slope**2
-            parts[k] = parts[k] - rate * slope / np.sqrt(squares[k])
-    return LogBilinear(**parts)
+        slopes = {
+            "target": row_sums(word, true_wrong[:, None] * guess, classes) + row_sums(false, false_wrong.T @ guess, classes),
+            "context": row_sums(near, by_guess @ places[0].T, classes) + row_sums(far, by_guess @ places[1].T, classes),
+            "places": np.stack([by_near.T @ by_guess, by_far.T @ by_guess]),
+            "bias": (np.bincount(word, true_wrong, classes) + np.bincount(false, false_wrong.sum(0), classes)).astype(np.float32),
+        }
+        for k, slope in slopes.items():
+            slope = slope / np.float32(len(rows))
+            self.squares[k] = self.squares[k] + slope**2
+            self.parts[k] = self.parts[k] - np.float32(rate) * slope / np.sqrt(self.squares[k])
+
+    @property
+    def model(self) -> LogBilinear:
+        return LogBilinear(**self.parts)
+
+
+def train(positions: np.ndarray, classes: int, counts: np.ndarray, seed: int = 5, batch: int = 2048, steps: int = 800) -> LogBilinear:
+    """Fit a model on this machine, in at least ``steps`` steps, on rows (far, near, word) of class numbers."""
+    trainer = Trainer(LogBilinear.untrained(counts[:classes], seed), counts, seed=seed)
+    if len(positions):
+        trainer.learn(positions, -(-steps // -(-len(positions) // batch)), batch=batch)
+    return trainer.model
 
 
 @dataclass
@@ -192,24 +226,51 @@ class Scorer:
         return token, place, word, near, far, begin
 
 
-def _positions(docs: DataFrame, scorer: Scorer) -> np.ndarray:
-    """Rows (far, near, word) at positions chosen by hash, the same share of every document."""
-    limit = np.uint64(min(2**64 - 1, int(2**64 * (TRAINING_POSITIONS / max(scorer.total, 1)))))
-    sent = docs.sparkSession.sparkContext.broadcast(scorer)
+def _added(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The sum of all rows (seen, sums), where sums are 64-bit floats."""
+    seen, total = 0, None
+    for batch in batches:
+        for n, sums in zip(batch["seen"], batch["sums"]):
+            seen, total = seen + n, np.frombuffer(sums) + (0 if total is None else total)
+    if seen:
+        yield pd.DataFrame({"seen": [seen], "sums": [total.tobytes()]})
 
-    def pick(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts = batch["text"].tolist()
-            for a, b in slices(texts):
-                token, _, word, near, far, begin = sent.value.classes(texts[a:b])
-                spread = np.arange(len(token)) - np.repeat(begin[:-1], np.diff(begin))
-                chosen = mix(token + spread.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(1)) <= limit
-                rows = np.stack([far, near, word], 1)[chosen].astype("<i4")
-                yield pd.DataFrame({"rows": [rows.tobytes()]})
 
-    found = b"".join(bytes(r[0]) for r in docs.select("text").mapInPandas(pick, "rows binary").collect())
-    rows = np.frombuffer(found, "<i4").reshape(-1, 3)
-    return rows[np.lexsort(rows.T)]
+def train_on_all(docs: DataFrame, scorer: Scorer) -> tuple[LogBilinear, int]:
+    """Fit the model on every position of ``docs``, in Spark tasks whose models are averaged by the positions they saw.
+
+    Also returns the number of positions.
+    """
+    counts = scorer.class_counts()
+    start = Trainer(LogBilinear.untrained(counts), counts)
+    passes = max(1, -(-LEAST_POSITIONS // max(scorer.total, 1)))
+    for turn in range(ROUNDS):
+        sent = docs.sparkSession.sparkContext.broadcast((scorer, start.model, start.squares))
+
+        def learn(batches: Iterator[pd.DataFrame], turn=turn, sent=sent) -> Iterator[pd.DataFrame]:
+            scorer, model, squares = sent.value
+            trainer = Trainer(model, counts, dict(squares), seed=turn)
+            for batch in batches:
+                texts = batch["text"].tolist()
+                for a, b in slices(texts):
+                    _, _, word, near, far, _ = scorer.classes(texts[a:b])
+                    trainer.learn(np.stack([far, near, word], 1), passes, 0.1 * (1 - turn / ROUNDS))
+            if trainer.seen:
+                flat = np.concatenate([v.ravel() for v in (*trainer.parts.values(), *trainer.squares.values())]).astype(float)
+                yield pd.DataFrame({"seen": [trainer.seen], "sums": [(flat * trainer.seen).tobytes()]})
+
+        own = docs.select("text").filter(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == turn)
+        kinds = "seen long, sums binary"
+        # Added up in a few tasks first, so that what reaches the driver stays small.
+        fitted = own.mapInPandas(learn, kinds).repartition(8).mapInPandas(_added, kinds).toPandas()
+        for total in _added(iter([fitted])):
+            start.seen += int(total["seen"][0])
+            flat = (np.frombuffer(total["sums"][0]) / total["seen"][0]).astype(np.float32)
+            shapes = [v.shape for v in (*start.parts.values(), *start.squares.values())]
+            cuts = np.split(flat, np.cumsum([int(np.prod(x)) for x in shapes])[:-1])
+            cuts = [c.reshape(x) for c, x in zip(cuts, shapes)]
+            start.parts, start.squares = dict(zip(start.parts, cuts)), dict(zip(start.squares, cuts[len(start.parts) :]))
+    return start.model, start.seen
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -228,7 +289,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     frequent = counts.orderBy(F.desc("n"), "token").limit(FREQUENT_TOKENS).toPandas()
     scorer = Scorer(frequent["token"].to_numpy(np.int64).view(np.uint64), frequent["n"].to_numpy(np.int64), total, distinct)
     classes = scorer.class_counts()
-    scorer.model = train(_positions(training, scorer), len(classes), classes)
+    scorer.model, _ = train_on_all(training, scorer)
     sent = docs.sparkSession.sparkContext.broadcast(scorer)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
