@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetpulse.llm import archives, decontamination, language, language_model, mixing, nearest, secrets, similarity, token_records, toxicity
+from sheetpulse.llm import (
+    archives, clustering, decontamination, language, language_model, minhash, mixing, nearest, resampling, secrets, similarity, token_records, toxicity,
+)
 from sheetpulse.sources.state import new_run_root
 
 
@@ -90,13 +92,32 @@ def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     return index.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url", "file", "offset", "length")
 
 
-def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """For every twentieth vector, the 20 others with the largest inner product, in steps of 1/64."""
+def whole_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vectors without null or non-finite components, in whole steps of 1/64."""
     finite = "forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"
-    vectors = table(spark, tables_dir, "embeddings").filter(finite).select(
+    return table(spark, tables_dir, "embeddings").filter(finite).select(
         "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 64)).alias("vector")
     )
-    return nearest.top_products(vectors, "vec_id % 20 = 0")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every twentieth vector, the 20 others with the largest inner product, in steps of 1/64."""
+    return nearest.top_products(whole_vectors(spark, tables_dir), "vec_id % 20 = 0")
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector of 64 components with its cluster among 16, in steps of 1/64."""
+    return clustering.cluster_vectors(whole_vectors(spark, tables_dir).filter(F.size("vector") == 64), k=16, rounds=3, seed=1)
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose sets of three-word shingles are at least 85 % alike, and which document of each to keep."""
+    return minhash.near_duplicate_groups(table(spark, tables_dir, "documents"), words=3, percent=85)
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its likeness to the benchmark, and the order in which a quarter of them are drawn."""
+    return resampling.resample(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"), percent=25, seed=7)
 
 
 def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
