@@ -89,17 +89,25 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        special = {t.content for t in self.tokenizer.get_added_tokens_decoder().values()}
+        self.special = re.compile(f"({'|'.join(map(re.escape, sorted(special, reverse=True)))})") if special else None
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         # Chunks used lately, and those used before them; the latter are forgotten first.
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
+    def chunks(self, text: str) -> list[str]:
+        """The text in chunks that are encoded each for itself; tokens that the vocabulary adds as a whole are chunks of their own."""
+        if not self.special or not self.special.search(text):
+            return _CHUNK.findall(text)
+        parts = self.special.split(text)
+        return [c for i, part in enumerate(parts) for c in ([part] if i % 2 else _CHUNK.findall(part))]
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned integers of ``width`` bytes."""
         out, kind = [], "H" if self.width == 2 else "I"
         for a, b in slices(texts):
-            chunks = [_CHUNK.findall(t or "") for t in texts[a:b]]
+            chunks = [self.chunks(t or "") for t in texts[a:b]]
             if len(self.known) > CACHED_CHUNKS // 2:
                 self.older, self.known = self.known, {}
             new = []
