@@ -27,8 +27,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sheetpulse.sources.state import stored
+
 CLOSE = b"\r\n\r\n"
 RECORD_ID = "urn:page:"
+#: Compressed records handed back to Spark at a time.
+BATCH_BYTES = 2_000_000
 INDEX = (
     "file string, offset long, length long, page_id long, record_type string, url string,"
     " payload_bytes long, payload_digest string, refers_to long"
@@ -39,16 +43,16 @@ def digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def record(page_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
+def record(page_id: str | None, url: str | None, payload: bytes, sha1: str, refers_to: str | None, date: str) -> bytes:
     """One WARC record without its closing blank lines; a revisit keeps the page's HTTP header and drops the payload."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http + (payload if refers_to is None else b"")
     head = {
         "WARC-Type": "response" if refers_to is None else "revisit",
-        "WARC-Record-ID": f"<{RECORD_ID}{page_id}>",
+        "WARC-Record-ID": f"<{RECORD_ID}{page_id or ''}>",
         "WARC-Date": date,
         "WARC-Target-URI": quote(url or "", safe=":/?#[]@!$&'()*+,;=%"),
-        "WARC-Payload-Digest": f"sha1:{digest(payload)}",
+        "WARC-Payload-Digest": f"sha1:{base64.b32encode(bytes.fromhex(sha1)).decode()}",
         "Content-Type": "application/http; msgtype=response",
         "Content-Length": len(block),
     }
@@ -63,36 +67,38 @@ def record(page_id: int, url: str | None, payload: bytes, refers_to: int | None,
 def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, date: str = "1970-01-01T00:00:00Z") -> None:
     """Write one record per page, each file as a single gzip stream; ``folder`` must not exist yet.
 
-    ``pages`` needs a unique page_id, url and html; other columns are left out.
-    Null html is an empty payload, a null url an empty one. Of pages with equal
+    ``pages`` needs page_id, url and html; other columns are left out. Null
+    html is an empty payload, a null url an empty one. Of pages with equal
     payloads of at least ``least_bytes`` bytes, the one with the largest
-    page_id is a response, and the others revisit it.
+    page_id is a response, and the others revisit it. Pages without an id are
+    responses, and so are repeated rows of one id.
     """
-    rows = pages.select(F.col("page_id").cast("long"), "url", F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("payload"))
-    rows = rows.withColumn("hash", F.sha1("payload"))
-    # Only groups of several pages matter, found from the hashes alone.
-    repeated = (
-        rows.filter(F.octet_length("payload") >= least_bytes).groupBy("hash")
-        .agg(F.max("page_id").alias("latest"), F.count(F.lit(1)).alias("copies")).filter("copies > 1").select("hash", "latest")
-    )
-    rows = rows.join(repeated, "hash", "left").withColumn("refers_to", F.when(F.col("latest") != F.col("page_id"), F.col("latest")))
+    payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
+    rows = pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload"), F.sha1(payload).alias("hash"))
+    # Which pages revisit others follows from ids and hashes alone; payloads move only if that list is long.
+    keys = rows.filter(F.octet_length("payload") >= least_bytes).select("page_id", "hash")
+    latest = keys.groupBy("hash").agg(F.max("page_id").alias("refers_to"), F.count(F.lit(1)).alias("copies")).filter("copies > 1")
+    revisits = stored(keys.join(latest.drop("copies"), "hash").filter("page_id != refers_to").distinct(), "revisits")
+    rows = rows.join(revisits, ["page_id", "hash"], "left")
 
     def records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            fields = zip(batch["page_id"], batch["url"], batch["payload"], batch["refers_to"])
-            yield pd.DataFrame({"record": [record(i, url, payload, None if pd.isna(to) else int(to), date) for i, url, payload, to in fields]})
+            fields = zip(batch["page_id"], batch["url"], batch["payload"], batch["hash"], batch["refers_to"])
+            yield pd.DataFrame({"record": [record(*row, date) for row in fields]})
 
-    written = rows.select("page_id", "url", "payload", "refers_to").mapInPandas(records, "record binary")
+    # Ids travel as text, so that pandas can't round them where some are null.
+    written = rows.select(F.col("page_id").cast("string"), "url", "payload", "hash", F.col("refers_to").cast("string")).mapInPandas(records, "record binary")
     written.select(F.col("record").cast("string")).write.option("lineSep", CLOSE.decode()).option("compression", "gzip").text(folder)
 
 
 def split_records(pieces: Iterator[bytes]) -> Iterator[bytes]:
-    """Whole records, closing blank lines included, from consecutive pieces of an archive."""
+    """Whole records, closing blank lines included, from consecutive pieces of an archive; further line ends between records are skipped."""
     held, need = bytearray(), 0
     for piece in pieces:
         held += piece
         while len(held) >= max(need, 1):
             if not need:
+                held = held.lstrip(b"\r\n")
                 end = held.find(CLOSE)
                 if end < 0:
                     break
@@ -105,7 +111,7 @@ def split_records(pieces: Iterator[bytes]) -> Iterator[bytes]:
             yield bytes(held[:need])
             del held[:need]
             need = 0
-    if held:
+    if held.strip(b"\r\n"):
         raise ValueError("the archive ends within a record")
 
 
@@ -135,14 +141,21 @@ def normalise(spark: SparkSession, source: str, folder: str, records_per_file: i
 
     ``folder`` gets ``archives`` and ``index`` (Parquet: file, offset, length
     and what the record says). Records keep their bytes. Every file is inflated
-    in one pass that holds one record at a time. Damaged archives raise an error.
+    in one pass that holds few records at a time. Damaged archives raise an error.
     """
 
     def rewrite(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # A task may hold several files, one after the other; each ends with a whole record.
+        # A task may hold several files, one after the other. Each ends with a whole record, and with
+        # one separator too many if its last payload ends in part of one.
         pieces = (line + CLOSE for b in batches for line in b["line"])
+        held, size = [], 0
         for data in split_records(pieces):
-            yield pd.DataFrame({"member": [member(data)[:-1]]})
+            held.append(member(data)[:-1])
+            size += len(held[-1])
+            if size > BATCH_BYTES:
+                yield pd.DataFrame({"member": held})
+                held, size = [], 0
+        yield pd.DataFrame({"member": held})
 
     lines = spark.read.option("lineSep", CLOSE.decode()).text(source).select(F.col("value").cast("binary").alias("line"))
     (
@@ -157,7 +170,11 @@ def parse(data: bytes) -> dict:
     head, block = data.split(CLOSE, 1)
     fields = {k.lower(): v.strip() for k, _, v in (line.partition(":") for line in head.decode().split("\r\n")[1:])}
     http, payload = block[: -len(CLOSE)].split(CLOSE, 1)
-    page = lambda name: int(fields[name].strip("<>").removeprefix(RECORD_ID)) if name in fields else None
+
+    def page(name: str) -> int | None:
+        number = fields.get(name, "").strip("<>").removeprefix(RECORD_ID)
+        return int(number) if number else None
+
     revisit = fields["warc-type"] == "revisit"
     said = fields["warc-payload-digest"].removeprefix("sha1:")
     if not revisit and digest(payload) != said:
@@ -177,10 +194,10 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
             for offset, length, data in members(content):
                 rows.append({"file": path.rsplit("/", 1)[-1], "offset": offset, "length": length} | parse(data))
                 if len(rows) == 200:
-                    yield pd.DataFrame(rows).astype({"refers_to": "Int64"})
+                    yield pd.DataFrame(rows).astype({"page_id": "Int64", "refers_to": "Int64"})
                     rows = []
             if rows:
-                yield pd.DataFrame(rows).astype({"refers_to": "Int64"})
+                yield pd.DataFrame(rows).astype({"page_id": "Int64", "refers_to": "Int64"})
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder)
     return files.select("path", "content").mapInPandas(read, f"{INDEX}, payload binary")
