@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sheetpulse.sources.state import checkpoint_root, numbered
+from sheetpulse.llm.rows import numbered
+from sheetpulse.sources.state import checkpoint_root
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -154,7 +155,7 @@ def repeat_taken(docs: DataFrame, weights: Column) -> DataFrame:
     See mix_sources for the columns and weights. Every row is taken for
     itself, also if its id is null or occurs again.
     """
-    rows = numbered(docs, "mixed-rows", "_row")
+    rows = numbered(docs, "_row")
     copies = F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size"))).otherwise(F.lit(1)).cast("int")
     chosen = mix_sources(rows, weights, row="_row").select("_row", copies.alias("_copies")).filter("_copies > 0")
     return rows.join(chosen, "_row").withColumn("_copies", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)

@@ -5,7 +5,9 @@ threshold. All links are found, in four steps:
 
 1. Every set is cut into parts by shingle hash, more for larger sets. Linked
    sets differ in so few shingles that one of their rarest parts must be equal,
-   so only documents sharing such a part are compared at all.
+   so only documents sharing such a part are compared at all. How common parts
+   are is counted first, in an array of fixed size: parts that meet in a slot
+   only look commoner, the same to all documents, so no link is lost.
 2. Documents connected by shared parts form clusters. Sets that are equal are
    represented by one document.
 3. A cluster is dealt into tiles: pairs of blocks of documents in the same or
@@ -17,23 +19,29 @@ threshold. All links are found, in four steps:
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetpulse.llm.components import connected_components
+from sheetpulse.llm.rows import numbered
 from sheetpulse.llm.text_arrays import mix, offsets, slices, word_hashes
-from sheetpulse.sources.state import numbered
+from sheetpulse.sources.state import stored
 
 #: Sets up to this size are cut into single shingles.
 FINE_SIZE = 64
 #: Shingles in a block of a tile.
 BLOCK_SHINGLES = 500_000
 BITMAP_WORDS = 16
+#: Slots in which parts are counted, up to 255, and slots in a piece of that array.
+COUNT_SLOTS = 2**26
+COUNT_PIECE = 2**20
 
 
 def shingle_sets(texts: list[str | None], words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -97,8 +105,66 @@ def most_different(size: np.ndarray, percent: int) -> np.ndarray:
     return (100 - percent) * size // percent
 
 
-def _sketches(words: int, percent: int):
-    """Per document: size and fingerprint of its set, and the parts of each level with how many may be skipped."""
+def _slot(signature: np.ndarray) -> np.ndarray:
+    return (signature & np.uint64(COUNT_SLOTS - 1)).astype(np.int64)
+
+
+def part_counts(docs: DataFrame, words: int, percent: int) -> np.ndarray:
+    """For each slot, how many parts fall into it, 255 meaning that or more."""
+
+    def add(counts: np.ndarray, slots: np.ndarray, n: np.ndarray) -> None:
+        counts[slots] = np.minimum(counts[slots] + n, 255)
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = np.zeros(COUNT_SLOTS, np.uint8)
+        for batch in batches:
+            texts = batch["text"].tolist()
+            for a, b in slices(texts):
+                _, _, signature = part_signatures(*shingle_sets(texts[a:b], words), percent)
+                add(counts, *np.unique(_slot(signature), return_counts=True))
+        for i, piece in enumerate(counts.reshape(-1, min(COUNT_PIECE, COUNT_SLOTS))):
+            if piece.any():
+                yield pd.DataFrame({"piece": [i], "counts": [zlib.compress(piece.tobytes(), 1)]})
+
+    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        place, total = None, None
+        for i, packed in chain.from_iterable(zip(b["piece"], b["counts"]) for b in batches):
+            piece = np.frombuffer(zlib.decompress(packed), np.uint8)
+            if i != place and total is not None:
+                yield pd.DataFrame({"piece": [place], "counts": [zlib.compress(total.astype(np.uint8).tobytes(), 1)]})
+            total = np.minimum(total + piece, 255) if i == place else piece.astype(np.int64)
+            place = i
+        if total is not None:
+            yield pd.DataFrame({"piece": [place], "counts": [zlib.compress(total.astype(np.uint8).tobytes(), 1)]})
+
+    kinds = "piece int, counts binary"
+    merged = docs.select("text").mapInPandas(count, kinds).repartition("piece").sortWithinPartitions("piece").mapInPandas(merge, kinds)
+    out = np.zeros(COUNT_SLOTS, np.uint8).reshape(-1, min(COUNT_PIECE, COUNT_SLOTS))
+    for i, packed in merged.toLocalIterator():
+        out[i] = np.frombuffer(zlib.decompress(packed), np.uint8)
+    return out.ravel()
+
+
+def rarest_parts(sets: np.ndarray, starts: np.ndarray, percent: int, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(document, signature) of the parts of which linked sets have at least one in common, in order of documents.
+
+    Linked sets differ in at most k parts. In any order that is the same for
+    all, their first common part is among the first k + 1 of both. With the
+    rarest first, passages that many documents share connect nothing unless a
+    document consists of little else.
+    """
+    doc, level, signature = part_signatures(sets, starts, percent)
+    common = counts[_slot(signature)]
+    cut = 2 * doc + level
+    order = np.lexsort((signature, common, cut))
+    doc, cut, common, signature = doc[order], cut[order], common[order], signature[order]
+    rank = np.arange(len(cut)) - np.searchsorted(cut, cut)
+    kept = rank <= most_different(np.diff(starts), percent)[doc]
+    return doc[kept], signature[kept]
+
+
+def _sketches(words: int, percent: int, counts: Broadcast):
+    """Per document: size and fingerprint of its set, and its rarest parts."""
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: set[int] = set()
@@ -109,17 +175,15 @@ def _sketches(words: int, percent: int):
                 sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(sets), dtype=np.uint64)])
                 more = np.concatenate([[np.uint64(0)], np.cumsum(mix(sets ^ np.uint64(0x5555555555555555)), dtype=np.uint64)])
                 prints = np.diff(sums[starts]).view(np.int64)
-                doc, level, signature = part_signatures(sets, starts, percent)
-                ends = np.searchsorted(level * (b - a) + doc, np.arange(2 * (b - a) + 1))
-                signature = signature.view(np.int64)
+                doc, signature = rarest_parts(sets, starts, percent, counts.value)
+                ends, signature = np.searchsorted(doc, np.arange(b - a + 1)), signature.view(np.int64)
                 # Equal sets have equal parts: one of them speaks for all in the task.
                 speaks = [p not in seen and not seen.add(p) for p in prints.tolist()]
                 if len(seen) > 1_000_000:
                     seen.clear()
-                cut = lambda k: [signature[ends[i] : ends[i + 1]] if speaks[i - k] else signature[:0] for i in range(k, k + b - a)]
                 yield pd.DataFrame({
                     "doc_id": ids[a:b], "n_shingles": np.diff(starts), "print_a": prints, "print_b": np.diff(more[starts]).view(np.int64),
-                    "own_parts": cut(0), "next_parts": cut(b - a),
+                    "parts": [signature[ends[i] : ends[i + 1]] if speaks[i] else signature[:0] for i in range(b - a)],
                 })
 
     return sketch
@@ -206,27 +270,11 @@ def _tiles(members: DataFrame, percent: int) -> DataFrame:
     return placed.select("doc_id", F.explode(tiles).alias("tile"))
 
 
-def _candidate_links(sketches: DataFrame, percent: int) -> DataFrame:
-    """(a, b): links between fingerprints of sets that connect all pairs that could be alike.
-
-    Linked sets differ in at most k parts, so their k + 1 rarest parts have one
-    in common, whatever the order, as long as it is the same for all. With the
-    rarest first, passages that many documents share connect nothing unless a
-    document consists of little else.
-    """
-    both = F.array(F.struct(F.lit(0).alias("level"), F.col("own_parts").alias("parts")), F.struct(F.lit(1).alias("level"), F.col("next_parts").alias("parts")))
-    different = F.floor(F.col("n_shingles") * (100 - percent) / percent)
-    parts = (
-        sketches.select(F.col("print_a").alias("node"), different.alias("different"), F.inline(both))
-        .select("node", "level", (F.size("parts") - F.col("different") - 1).cast("int").alias("spare"), F.explode("parts").alias("part"))
-        .withColumn("holders", F.count(F.lit(1)).over(Window.partitionBy("part")))
-        .filter("holders > 1")
-    )
-    # A set may come from several tasks, so equal parts share a rank.
-    commonness = F.dense_rank().over(Window.partitionBy("node", "level").orderBy(F.desc("holders"), "part"))
-    rarest = parts.withColumn("commonness", commonness).filter("commonness > spare").select("node", "part").checkpoint()
-    hubs = rarest.groupBy("part").agg(F.min("node").alias("hub"), F.max("node").alias("last")).filter("hub < last").drop("last")
-    return rarest.join(hubs, "part").filter("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b"))
+def _candidate_links(sketches: DataFrame) -> DataFrame:
+    """(a, b): links between fingerprints of sets that connect all pairs that could be alike."""
+    parts = sketches.select(F.col("print_a").alias("node"), F.explode("parts").alias("part"))
+    hubs = parts.groupBy("part").agg(F.min("node").alias("hub"), F.max("node").alias("last")).filter("hub < last").drop("last")
+    return parts.join(hubs, "part").filter("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b"))
 
 
 def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -242,13 +290,14 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     if not 70 <= percent <= 100:
         raise ValueError("percent must lie between 70 and 100")
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    sketches = docs.mapInPandas(
-        _sketches(words, percent),
-        "doc_id long, n_shingles long, print_a long, print_b long, own_parts array<long>, next_parts array<long>",
-    ).checkpoint()
+    counts = docs.sparkSession.sparkContext.broadcast(part_counts(docs, words, percent))
+    sketches = stored(docs.mapInPandas(
+        _sketches(words, percent, counts), "doc_id long, n_shingles long, print_a long, print_b long, parts array<long>"
+    ), "shingle-sketches")
+    counts.unpersist()
     same = ["n_shingles", "print_a", "print_b"]
     firsts = sketches.filter("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first"))
-    clusters = connected_components(_candidate_links(sketches, percent))
+    clusters = connected_components(_candidate_links(sketches))
     members = clusters.join(firsts, F.col("node") == F.col("print_a")).select(
         F.col("first").alias("doc_id"), "n_shingles", F.col("component").alias("cluster")
     )
@@ -259,7 +308,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     )
     groups = connected_components(links).withColumnRenamed("node", "first")
     return (
-        sketches.drop("own_parts", "next_parts").join(firsts, same, "left").join(groups, "first", "left")
+        sketches.drop("parts").join(firsts, same, "left").join(groups, "first", "left")
         .select("doc_id", "n_shingles", F.coalesce("component", "first", "doc_id").alias("component_id"))
     )
 
@@ -270,7 +319,7 @@ def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     Rows are grouped each for itself, also if their id is null or occurs
     again; a row without an id is kept only if its whole group has none.
     """
-    rows = numbered(docs, "grouped-rows", "_row")
+    rows = numbered(docs, "_row")
     groups = similar_groups(rows.select(F.col("_row").alias("doc_id"), "text"), words, percent)
     members = groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"]
