@@ -40,26 +40,38 @@ def fill_blank(c: Column) -> Column:
     return F.when(is_blank(c), F.lit("0")).otherwise(c)
 
 
+def _daily_number(cell: Column) -> Column:
+    trimmed = F.regexp_replace(F.translate(cell, "+,", ""), _ASCII_EDGES, "")
+    return F.when(trimmed.rlike(_DAILY_NUMBER), trimmed.try_cast(NUM))
+
+
+def _summary_number(cell: Column) -> Column:
+    trimmed = F.regexp_replace(F.translate(cell, ",", ""), _ASCII_EDGES, "")
+    return F.when(~is_blank(cell) & trimmed.rlike(_SUMMARY_NUMBER), trimmed.try_cast(NUM))
+
+
 def parse_daily_count(cell: Column) -> Column:
     """Daily cell text to a count: strip every ``+`` and ``,``, junk becomes 0.
 
     Negatives, fractions and exponents survive; values round to six decimals,
     half away from zero; text outside ``decimal(38,6)`` becomes 0.
     """
-    trimmed = F.regexp_replace(F.translate(cell, "+,", ""), _ASCII_EDGES, "")
-    return F.coalesce(
-        F.when(trimmed.rlike(_DAILY_NUMBER), trimmed.try_cast(NUM)),
-        F.lit(0).cast(NUM),
-    )
+    return F.coalesce(_daily_number(cell), F.lit(0).cast(NUM))
 
 
 def parse_summary_count(cell: Column) -> Column:
     """Summary measure text to a number: strip only ``,``, junk becomes 0."""
-    trimmed = F.regexp_replace(F.translate(cell, ",", ""), _ASCII_EDGES, "")
-    return F.coalesce(
-        F.when(~is_blank(cell) & trimmed.rlike(_SUMMARY_NUMBER), trimmed.try_cast(NUM)),
-        F.lit(0).cast(NUM),
-    )
+    return F.coalesce(_summary_number(cell), F.lit(0).cast(NUM))
+
+
+def is_unread_daily(cell: Column) -> Column:
+    """Whether a daily cell holds text that ``parse_daily_count`` can't read."""
+    return ~is_blank(cell) & _daily_number(cell).isNull()
+
+
+def is_unread_summary(cell: Column) -> Column:
+    """Whether a summary cell holds text that ``parse_summary_count`` can't read."""
+    return ~is_blank(cell) & _summary_number(cell).isNull()
 
 
 def parse_label_date(label: Column) -> Column:

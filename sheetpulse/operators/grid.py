@@ -115,6 +115,16 @@ def has_territory(territory: Column) -> Column:
     return territory.isNotNull() & (territory != "")
 
 
+def distinct_rows(rows: DataFrame) -> DataFrame:
+    """Body rows that a feed showed in many polls, each once with the smallest ``poll_ts``.
+
+    Consecutive polls of a sheet are nearly equal, so grouping rows as they
+    are, by header dates and cells, leaves few to explode and parse. Only for
+    results that depend on which values occurred and when first, not on how often.
+    """
+    return rows.groupBy("feed_id", "header_dt", "cells").agg(F.min("poll_ts").alias("poll_ts"), F.lit(0).alias("row_idx"))
+
+
 def series_entries(rows: DataFrame, today_only: bool = False) -> DataFrame:
     """Typed series rows from body rows: dated positions of rows with a territory.
 

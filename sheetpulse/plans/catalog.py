@@ -9,6 +9,8 @@ DataFrame; nothing is collected except bounded configuration.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,17 +25,23 @@ from sheetpulse.operators.revisions import (
     DAILY_TUPLE,
     SUMMARY_TUPLE,
     daily_revisions as new_daily_tuples,
+    first_seen,
     ingest_stamp as stamp,
     summary_revisions as new_summary_tuples,
+    unseen,
 )
-from sheetpulse.plans import alerts, daily, reports, summary
+from sheetpulse.plans import alerts, daily, reports, summary, unread
 from sheetpulse.plans.cycle import Dimensions, run_poll_cycle
 from sheetpulse.schemas import MEASURES, NUM
 from sheetpulse.sources import polls as src
-from sheetpulse.sources.state import StateStore, fail_on_bad_rows, new_run_root, required_nulls_report
+from sheetpulse.sources.state import STATE_SCHEMAS, StateStore, fail_on_bad_rows, new_run_root, required_nulls_report
 from sheetpulse.streaming.polling import run_until_caught_up
 
 
+#: State tables that only grow.
+LOGS = ["alert_log", "daily_history", "summary_history"]
+
+
 def _polls(spark: SparkSession, d: str) -> DataFrame:
     return src.read_polls(spark, src.table_path(d, "sheet_polls"))
 
@@ -46,13 +54,16 @@ def _latest_daily(spark: SparkSession, d: str) -> DataFrame:
     return daily.latest_daily_snapshot(_polls(spark, d))
 
 
+def _distinct_series(spark: SparkSession, d: str) -> DataFrame:
+    return daily.distinct_series(src.successful(_polls(spark, d), daily.DAILY))
+
+
 def _latest_summary(spark: SparkSession, d: str) -> DataFrame:
     return summary.latest_summary_snapshot(_polls(spark, d))
 
 
 def _unseen_daily(spark: SparkSession, d: str) -> DataFrame:
-    # A repeated landing cannot change a first-seen minimum, so copies may stay.
-    return new_daily_tuples(daily.daily_series(_polls(spark, d), dedupe=False), _t(spark, d, "daily_history"))
+    return new_daily_tuples(_distinct_series(spark, d), _t(spark, d, "daily_history"))
 
 
 def _appended(store: StateStore, table: str, rows: DataFrame) -> DataFrame:
@@ -64,7 +75,8 @@ def _appended(store: StateStore, table: str, rows: DataFrame) -> DataFrame:
 def _replaced(spark: SparkSession, d: str, store: StateStore, tab: str, rows: DataFrame) -> DataFrame:
     """Replace the snapshot of every feed with a successful poll of the tab, and read the snapshots back."""
     polls = src.successful(_polls(spark, d), tab).groupBy("feed_id").agg(F.max("poll_ts").alias("poll_ts"))
-    store.replace_snapshot(f"latest_{tab}", rows, polls)
+    store.create_missing(names=["snapshot_slots"])
+    store.replace_snapshot(f"latest_{tab}", rows, polls, 0)
     return store.read(f"latest_{tab}").select(*rows.columns)
 
 
@@ -171,6 +183,12 @@ def header_rejects(spark: SparkSession, d: str) -> DataFrame:
     return _appended(StateStore(spark, new_run_root(spark, "header-rejects")), "header_rejects", rejects)
 
 
+def unread_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Cells holding text that is no number, which cleaning turned into zero cases, as written to the quarantine table."""
+    store = StateStore(spark, new_run_root(spark, "unread-counts"))
+    return _appended(store, "unread_counts", unread.unread_counts(_polls(spark, d)))
+
+
 def snapshot_replace_daily(spark: SparkSession, d: str) -> DataFrame:
     """The stored daily snapshot after each feed's was replaced by its newest successful poll, cleaned."""
     store = StateStore(spark, new_run_root(spark, "daily-snapshot"))
@@ -216,7 +234,7 @@ def duplicate_territory_rows(spark: SparkSession, d: str) -> DataFrame:
 
 
 def _daily_names(spark: SparkSession, d: str) -> DataFrame:
-    return daily.daily_series(_polls(spark, d), dedupe=False).select("rec_territory").distinct()
+    return _distinct_series(spark, d).select("rec_territory").distinct()
 
 
 def hashtag(spark: SparkSession, d: str) -> DataFrame:
@@ -338,7 +356,7 @@ def ingest_stamp(spark: SparkSession, d: str) -> DataFrame:
 def revision_counts(spark: SparkSession, d: str) -> DataFrame:
     """Per daily key: distinct values ever shown and the first time it was seen."""
     hist = _t(spark, d, "daily_history").select("feed_id", "ts", "rec_dt", "rec_territory", "rec_value")
-    series = daily.daily_series(_polls(spark, d), dedupe=False).select(
+    series = _distinct_series(spark, d).select(
         "feed_id", F.col("poll_ts").alias("ts"), "rec_dt", "rec_territory", "rec_value"
     )
     both = series.unionByName(hist)
@@ -434,7 +452,7 @@ def webhook_payload(spark: SparkSession, d: str) -> DataFrame:
 
 def alert_log_append(spark: SparkSession, d: str) -> DataFrame:
     """The stored alert log after appending every change of the newest polls, guard or not."""
-    store = _seeded_store(spark, d, "alert-log")
+    store = _seeded_store(spark, d, "alert-log", names=["alert_log"])
     columns = ["feed_id", "ts", "rec_dt", "rec_territory", "rec_value"]
     _appended(store, "alert_log", detect_changes(spark, d).withColumnRenamed("poll_ts", "ts").select(*columns))
     return store.read("alert_log").select(*columns)
@@ -512,21 +530,33 @@ def _dimensions(spark: SparkSession, d: str) -> Dimensions:
     return Dimensions(_t(spark, d, "feeds"), _t(spark, d, "country_aliases"), _t(spark, d, "channels"))
 
 
-def _seeded_store(spark: SparkSession, d: str, name: str) -> StateStore:
-    store = StateStore(spark, new_run_root(spark, name))
-    store.create_missing()
-    store.seed(_t(spark, d, "alert_log"), _t(spark, d, "daily_history"), _t(spark, d, "summary_history"))
+def _seeded_store(spark: SparkSession, d: str, name: str, root: str | None = None, names: list[str] | None = None) -> StateStore:
+    """The state tables under ``root``, by default a fresh folder; those absent are created from the given tables."""
+    store = StateStore(spark, root or new_run_root(spark, name))
+    store.create_missing({table: _t(spark, d, table) for table in LOGS}, names or STATE_SCHEMAS)
     return store
 
 
-def typed_tables(spark: SparkSession, d: str) -> DataFrame:
-    """Create the state tables, load the given ones into them and report rows and bad rows as read back.
+def typed_tables(spark: SparkSession, d: str, root: str | None = None) -> DataFrame:
+    """Create the state tables that are absent from the given ones and report rows and bad rows as read back.
 
-    Evaluating the report fails when any required column holds a null.
+    Tables already under ``root`` stay as they are. Evaluating the report fails
+    when any required column holds a null.
     """
-    store = _seeded_store(spark, d, "typed-tables")
-    tables = {name: store.read(name) for name in ("alert_log", "daily_history", "summary_history")}
-    return fail_on_bad_rows(required_nulls_report(tables))
+    store = _seeded_store(spark, d, "typed-tables", root)
+    return fail_on_bad_rows(required_nulls_report({name: store.read(name) for name in LOGS}))
+
+
+def compact_state(spark: SparkSession, d: str, root: str | None = None) -> DataFrame:
+    """Merge the many small writes of the alert log and both histories; returns the rows and feeds per day read back."""
+    store = _seeded_store(spark, d, "compact-state", root, LOGS)
+    store.compact(LOGS)
+    per_day = [
+        store.read(name).groupBy(F.lit(name).alias("table_name"), src.utc_date(F.col("ts")).alias("day"))
+        .agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("feed_id").alias("n_feeds"))
+        for name in LOGS
+    ]
+    return reduce(DataFrame.unionByName, per_day)
 
 
 def poll_cycle(spark: SparkSession, d: str) -> DataFrame:
@@ -568,12 +598,16 @@ def revision_stream(spark: SparkSession, d: str) -> DataFrame:
     )
 
 
+def new_summary_history(store: StateStore) -> DataFrame:
+    """Summary tuples that polling added to those it was given, with the earliest time found for each."""
+    history = store.read("summary_history")
+    found = first_seen(history.filter("batch_id >= 0").select(*SUMMARY_TUPLE, F.col("ts").alias("poll_ts")), SUMMARY_TUPLE)
+    return unseen(found, history.filter("batch_id < 0"), SUMMARY_TUPLE).select("feed_id", "ts", "rec_territory", *MEASURES)
+
+
 def summary_revision_stream(spark: SparkSession, d: str) -> DataFrame:
     """Summary tuples emitted the first time they appear in the stream of polls."""
-    store = _streamed(spark, d, "summary-revision-stream")
-    return store.read("summary_history").filter("batch_id >= 0").select(
-        "feed_id", "ts", "rec_territory", *MEASURES
-    )
+    return new_summary_history(_streamed(spark, d, "summary-revision-stream"))
 
 
 def territory_churn(spark: SparkSession, d: str) -> DataFrame:
@@ -606,5 +640,4 @@ def retracted_alerts(spark: SparkSession, d: str) -> DataFrame:
 
 def alert_latency(spark: SparkSession, d: str) -> DataFrame:
     """Per alert released by the stream, the time since a poll first showed its value."""
-    series = daily.daily_series(_polls(spark, d), dedupe=False)
-    return reports.alert_latency(alert_stream(spark, d).filter("released"), series, _t(spark, d, "daily_history"))
+    return reports.alert_latency(alert_stream(spark, d).filter("released"), _distinct_series(spark, d), _t(spark, d, "daily_history"))

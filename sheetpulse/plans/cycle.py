@@ -14,8 +14,7 @@ are handled as if one at a time in landing order:
   released ones get totals, are rendered and routed to the outbox;
 - each feed's newest poll replaces its snapshot.
 
-Every write is a batch partition (or a per-feed snapshot partition), so a
-retried batch rewrites exactly what it wrote before. Results that are read
+Every write is a batch partition (or a snapshot's free slot), so a retried batch rewrites exactly what it wrote before. Results that are read
 from a table and written back to it are checkpointed first.
 """
 
@@ -28,12 +27,12 @@ from pyspark.sql import functions as F
 
 from sheetpulse.operators.changes import attach_totals
 from sheetpulse.operators.replay import replay_alerts
-from sheetpulse.operators.revisions import DAILY_TUPLE, SUMMARY_TUPLE, daily_revisions, ingest_stamp, summary_revisions
+from sheetpulse.operators.revisions import DAILY_TUPLE, SUMMARY_TUPLE, daily_revisions, earlier_summary_revisions, ingest_stamp
 from sheetpulse.plans import alerts
-from sheetpulse.plans.daily import DAILY, rejects_from, series_from, totals_from
+from sheetpulse.plans.daily import DAILY, distinct_series, rejects_from, series_from, totals_from
 from sheetpulse.plans.summary import SUMMARY, summary_from
 from sheetpulse.schemas import LANDING_KEY
-from sheetpulse.sources.polls import distinct_landings
+from sheetpulse.sources.polls import newest_successful
 from sheetpulse.sources.state import StateStore
 
 
@@ -68,16 +67,18 @@ def in_order_polls(fresh_ok: DataFrame, handled: DataFrame) -> DataFrame:
 def process_landings(landings: DataFrame, batch_id: int, store: StateStore, dims: Dimensions) -> None:
     """Handle one batch of landed responses and write every state table."""
     handled = store.read("handled_polls", before_batch=batch_id)
-    fresh = distinct_landings(landings.join(handled.select(*LANDING_KEY), LANDING_KEY, "left_anti")).checkpoint()
+    fresh = landings.join(handled.select(*LANDING_KEY), LANDING_KEY, "left_anti").dropDuplicates(LANDING_KEY).checkpoint()
     ok = fresh.filter(F.col("values").isNotNull())
     ordered = in_order_polls(ok, handled).checkpoint()
 
     # Histories take every successful poll, late ones included.
     daily_all = ok.filter(F.col("tab") == DAILY)
     summary_all = ok.filter(F.col("tab") == SUMMARY)
-    new_daily = daily_revisions(series_from(daily_all), store.read("daily_history", before_batch=batch_id))
+    # A daily value is dated by the poll that landed first with it, so what is written never has to change.
+    landed = daily_all.withColumn("poll_ts", F.struct("landed_ts", "poll_ts"))
+    new_daily = daily_revisions(distinct_series(landed), store.read("daily_history", before_batch=batch_id)).withColumn("ts", F.col("ts.poll_ts"))
     store.append("daily_history", ingest_stamp(new_daily, DAILY_TUPLE).checkpoint(), batch_id)
-    new_summary = summary_revisions(summary_from(summary_all), store.read("summary_history", before_batch=batch_id))
+    new_summary = earlier_summary_revisions(summary_from(summary_all), store.read("summary_history", before_batch=batch_id))
     store.append("summary_history", ingest_stamp(new_summary, SUMMARY_TUPLE).checkpoint(), batch_id)
     store.append("header_rejects", rejects_from(daily_all), batch_id)
 
@@ -98,21 +99,14 @@ def process_landings(landings: DataFrame, batch_id: int, store: StateStore, dims
     newest = ordered.groupBy("feed_id", "tab").agg(F.max("poll_ts").alias("poll_ts"))
     newest_daily = newest.filter(F.col("tab") == DAILY)
     newest_summary = newest.filter(F.col("tab") == SUMMARY)
-    store.replace_snapshot("latest_daily", series_from(_semi(daily_ok, newest_daily)), newest_daily)
-    store.replace_snapshot("latest_summary", summary_from(_semi(summary_all, newest_summary)), newest_summary)
+    store.replace_snapshot("latest_daily", series_from(_semi(daily_ok, newest_daily)), newest_daily, batch_id)
+    store.replace_snapshot("latest_summary", summary_from(_semi(summary_all, newest_summary)), newest_summary, batch_id)
 
     store.append(
         "handled_polls", fresh.select(*LANDING_KEY, F.col("values").isNotNull().alias("ok")), batch_id
     )
 
 
-def newest_landings(polls: DataFrame) -> DataFrame:
-    """Every landing of each feed's newest successful poll of each tab."""
-    ok = polls.filter(F.col("values").isNotNull())
-    newest = ok.groupBy("feed_id", "tab").agg(F.max("poll_ts").alias("poll_ts"))
-    return ok.join(newest, LANDING_KEY, "left_semi")
-
-
 def run_poll_cycle(
     spark: SparkSession,
     polls: DataFrame,
@@ -122,5 +116,6 @@ def run_poll_cycle(
 ) -> DataFrame:
     """One cycle over each feed's newest daily and summary poll; returns its outbox rows."""
     store.create_missing()
-    process_landings(newest_landings(polls), batch_id, store, dims)
+    newest = newest_successful(polls, DAILY).unionByName(newest_successful(polls, SUMMARY))
+    process_landings(newest, batch_id, store, dims)
     return store.read("outbox").filter(F.col("batch_id") == batch_id).drop("batch_id")

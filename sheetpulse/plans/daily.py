@@ -15,11 +15,13 @@ from sheetpulse.operators.changes import SNAPSHOT_COLUMNS, territory_totals
 from sheetpulse.operators.grid import (
     DAILY_WIDTH,
     body_rows,
+    distinct_rows,
     header_rejects,
     series_entries,
     with_header,
 )
 from sheetpulse.sources.polls import distinct_landings, newest_successful, successful
+from sheetpulse.sources.state import stored
 
 DAILY = "daily"
 
@@ -49,6 +51,15 @@ def daily_series(polls: DataFrame, width: int | None = DAILY_WIDTH, dedupe: bool
     return series_from(daily_polls(polls, dedupe), width)
 
 
+def distinct_series(polls: DataFrame, width: int | None = DAILY_WIDTH) -> DataFrame:
+    """Every value that chosen daily polls show, with the smallest poll_ts of each sheet row showing it.
+
+    Like ``series_from`` but for results that are sets or minima: a sheet row
+    is parsed once, however many polls repeat it, so copies may stay too.
+    """
+    return series_entries(distinct_rows(body_rows(with_header(polls, width), width))).select(*SNAPSHOT_COLUMNS)
+
+
 def latest_daily_snapshot(polls: DataFrame, width: int | None = DAILY_WIDTH) -> DataFrame:
     """Each feed's newest successful daily poll, cleaned; older polls contribute nothing."""
     return series_from(newest_successful(polls, DAILY), width)
@@ -70,10 +81,9 @@ def rejects_from(polls: DataFrame, width: int | None = DAILY_WIDTH) -> DataFrame
 
 
 def polls_of(polls: DataFrame, keys: DataFrame) -> DataFrame:
-    """The daily polls named by ``keys`` (feed_id, poll_ts), each landing once.
+    """Those of the distinct ``polls`` that ``keys`` (feed_id, poll_ts) names.
 
-    The semi join runs before de-duplication, so only the named polls are
-    ever de-duplicated; adaptive execution broadcasts the key side when small.
+    The keys are stored, so that the planner knows their size and moves no grid for a short list.
     """
-    ok = successful(polls, DAILY)
-    return distinct_landings(ok.join(keys.select("feed_id", "poll_ts").distinct(), ["feed_id", "poll_ts"], "left_semi"))
+    wanted = stored(keys.select("feed_id", "poll_ts").distinct(), "wanted-polls")
+    return polls.join(wanted, ["feed_id", "poll_ts"], "left_semi")

@@ -226,7 +226,7 @@ def reporting_triangle(polls: DataFrame) -> DataFrame:
     """Each date's count as it stood in the last poll of every day since, by delay in days."""
     day = utc_date(F.col("poll_ts"))
     last = successful(polls, DAILY).groupBy("feed_id", day.alias("day")).agg(F.max("poll_ts").alias("poll_ts"))
-    known = series_from(polls_of(polls, last)).filter(F.col("rec_dt") <= day)
+    known = series_from(polls_of(daily_polls(polls), last)).filter(F.col("rec_dt") <= day)
     return (
         known.groupBy("feed_id", "rec_dt", "rec_territory", "poll_ts").agg(F.sum("rec_value").cast(NUM).alias("rec_value"))
         .select("feed_id", "rec_dt", "rec_territory", F.date_diff(day, "rec_dt").alias("delay_days"), "poll_ts", "rec_value")

@@ -128,6 +128,19 @@ HEADER_REJECTS = StructType(
     ]
 )
 
+UNREAD_COUNTS = StructType(
+    [
+        StructField("feed_id", StringType()),
+        StructField("tab", StringType()),
+        StructField("rec_territory", StringType()),
+        StructField("field", StringType()),
+        StructField("cell", StringType()),
+        StructField("n_polls", LongType()),
+        StructField("first_poll_ts", TimestampType()),
+        StructField("last_poll_ts", TimestampType()),
+    ]
+)
+
 # Schemas of the tables a deployment reads by name.
 TABLE_SCHEMAS = {
     "sheet_polls": LANDED_POLL,

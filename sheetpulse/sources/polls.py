@@ -6,8 +6,9 @@ and must change no state.
 
 Scale notes. The landed table is the large one and its ``values`` payload
 dominates its size, so copies and newest polls are found from the key columns
-alone. What they leave to remove or keep is a short list of rows, which the
-planner broadcasts when it is small; otherwise the payload is shuffled once.
+alone. What they leave to remove or keep is a list of rows, stored so that the
+planner can tell whether to broadcast it; only a list too long for that makes
+it shuffle the payload, once.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetpulse.schemas import LANDED_POLL, LANDING_KEY, TABLE_SCHEMAS
+from sheetpulse.sources.state import stored
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -44,25 +46,34 @@ def table_pattern(tables_dir: str, name: str) -> str:
     return table_path(tables_dir, name)[:-1] + "[t]"
 
 
+def _placed(polls: DataFrame) -> DataFrame | None:
+    """``polls`` with the place of each row in its file, or None if rows no longer know it, such as those of a micro-batch."""
+    try:
+        return polls.select("*", F.struct("_metadata.file_path", "_metadata.row_index").alias("_place"))
+    except AnalysisException as error:
+        if not (error.getCondition() or "").startswith(("UNRESOLVED_COLUMN", "FIELD_NOT_FOUND")):
+            raise
+        return None
+
+
 def distinct_landings(polls: DataFrame, landed: DataFrame | None = None) -> DataFrame:
     """Keep one landing per (feed_id, poll_ts, tab).
 
     Surplus copies are listed by their place in the files, found from the key
-    columns of ``landed`` (by default ``polls`` itself) without reading the
-    payload, and removed by one anti join. Rows that no longer know their place,
-    such as those of a micro-batch, are grouped by key instead.
+    columns of ``landed`` (by default ``polls``), which should not be filtered by
+    payload, so that the payload isn't read for it. The list is stored, so that the
+    planner knows how short it is and leaves the grids where they are. Rows
+    without a place are grouped by key instead, which moves their payload.
     """
-    place = F.struct("_metadata.file_path", "_metadata.row_index").alias("_place")
-    try:
-        placed = polls.select("*", place)
-        keys = (polls if landed is None else landed).select(*LANDING_KEY, place)
-    except AnalysisException:
+    placed = _placed(polls)
+    if placed is None:
         return polls.dropDuplicates(LANDING_KEY)
+    keys = (placed if landed is None else _placed(landed)).select(*LANDING_KEY, "_place")
     repeated = (
         keys.groupBy(*LANDING_KEY).agg(F.min("_place").alias("_kept"), F.count(F.lit(1)).alias("_copies"))
         .filter("_copies > 1").drop("_copies")
     )
-    surplus = keys.join(repeated, LANDING_KEY).filter("_place != _kept").select("_place")
+    surplus = stored(keys.join(repeated, LANDING_KEY).filter("_place != _kept").select("_place"), "surplus-landings")
     return placed.join(surplus, "_place", "left_anti").select(*polls.columns)
 
 
@@ -75,12 +86,15 @@ def successful(polls: DataFrame, tab: str | None = None) -> DataFrame:
 def newest_successful(polls: DataFrame, tab: str) -> DataFrame:
     """Each feed's newest successful poll of one tab, one landing each.
 
-    After the semi join only one poll per feed is left, so its copies are
-    dropped directly; that shuffle moves one grid per feed.
+    As with copies, a stored list of places says which rows to read.
     """
     ok = successful(polls, tab)
-    newest = ok.select("feed_id", "poll_ts").groupBy("feed_id").agg(F.max("poll_ts").alias("poll_ts"))
-    return ok.join(newest, ["feed_id", "poll_ts"], "left_semi").dropDuplicates(LANDING_KEY)
+    placed = _placed(ok)
+    if placed is None:
+        newest = ok.groupBy("feed_id").agg(F.max("poll_ts").alias("poll_ts"))
+        return ok.join(newest, ["feed_id", "poll_ts"], "left_semi").dropDuplicates(LANDING_KEY)
+    newest = placed.groupBy("feed_id").agg(F.max(F.struct("poll_ts", "_place"))["_place"].alias("_place"))
+    return placed.join(stored(newest.select("_place"), "newest-landings"), "_place", "left_semi").select(*polls.columns)
 
 
 def poll_status(polls: DataFrame) -> DataFrame:

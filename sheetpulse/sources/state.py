@@ -1,15 +1,17 @@
 """State tables a polling job keeps between runs, as Parquet folders under one root.
 
-Tables and how they are written:
-
-- ``latest_daily``, ``latest_summary``: snapshots, partitioned by ``feed_id``
-  and replaced per feed with dynamic partition overwrite, so a run only
-  touches the feeds it saw. A feed whose newest poll has no rows is replaced
-  by a single marker row (null territory) that readers skip.
 - ``daily_history``, ``summary_history``, ``alert_log``, ``outbox``,
-  ``header_rejects``, ``handled_polls``: append-only, partitioned by
-  ``batch_id``. A retried batch overwrites its own partition, so it never
-  appends twice; a batch reads state only from earlier batches.
+  ``header_rejects``, ``unread_counts``, ``handled_polls``: append-only,
+  partitioned by ``batch_id``. A retried batch overwrites its own partition, so
+  it never appends twice; a batch reads state only from earlier batches.
+- ``latest_daily``, ``latest_summary``: each feed's newest snapshot. A feed has
+  two slots. A new snapshot is written to the slot not in use, and only then
+  does ``snapshot_slots`` name it, in one small write, so readers never see half
+  a snapshot. Feeds whose newest poll has no rows have none.
+
+``compact`` merges the small writes of many batches into few files. It writes
+a table anew, compares it with the old one and then names it in ``versions``,
+again in one write; the old files stay, for readers that still use them.
 
 The root must be a shared folder on a cluster (by default under the
 session's ``spark.checkpoint.dir``).
@@ -19,11 +21,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType, TimestampType, StringType
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from sheetpulse import schemas as S
 
@@ -35,21 +38,28 @@ def _with(schema: StructType, *fields: StructField) -> StructType:
 
 
 BATCH = StructField("batch_id", LongType())
+SLOT = StructField("slot", IntegerType())
 
 STATE_SCHEMAS = {
-    "latest_daily": S.DAILY_SNAPSHOT,
-    "latest_summary": S.SUMMARY_SNAPSHOT,
+    "latest_daily": _with(S.DAILY_SNAPSHOT, SLOT),
+    "latest_summary": _with(S.SUMMARY_SNAPSHOT, SLOT),
+    "snapshot_slots": StructType(
+        [StructField("table_name", StringType()), StructField("feed_id", StringType()),
+         StructField("poll_ts", TimestampType()), SLOT, BATCH]
+    ),
     "daily_history": _with(S.DAILY_HISTORY, BATCH),
     "summary_history": _with(S.SUMMARY_HISTORY, BATCH),
     "alert_log": _with(S.ALERT_LOG, StructField("released", BooleanType()), BATCH),
     "outbox": _with(S.OUTBOX, BATCH),
     "header_rejects": _with(S.HEADER_REJECTS, BATCH),
+    "unread_counts": _with(S.UNREAD_COUNTS, BATCH),
     "handled_polls": StructType(
         [StructField("feed_id", StringType()), StructField("tab", StringType()),
          StructField("poll_ts", TimestampType()), StructField("ok", BooleanType()), BATCH]
     ),
 }
 SNAPSHOTS = {"latest_daily", "latest_summary"}
+VERSIONS = "table_name string, version int, folder string"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -85,84 +95,124 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.parquet(folder)
 
 
-def numbered(rows: DataFrame, name: str, column: str) -> DataFrame:
-    """``rows`` with a number of their own in ``column``, whatever their ids; written once, so that every later read sees the same numbers."""
-    return stored(rows.withColumn(column, F.monotonically_increasing_id()), name)
-
-
 class StateStore:
     """The state tables of one deployment under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.folders = self._folders()
+
+    def _folders(self) -> dict[str, str]:
+        """Folder of every compacted table; the others are in folders of their own name."""
+        try:
+            rows = self.spark.read.schema(VERSIONS).parquet(f"{self.root}/versions").orderBy("version").collect()
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return {}
+        return {r.table_name: r.folder for r in rows}
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        return f"{self.root}/{self.folders.get(name, name)}"
+
+    def _partitions(self, name: str) -> list[str]:
+        if name == "snapshot_slots":
+            return ["table_name", "batch_id"]
+        return ["feed_id", "slot"] if name in SNAPSHOTS else ["batch_id"]
 
-    def _partition(self, name: str) -> str:
-        return "feed_id" if name in SNAPSHOTS else "batch_id"
+    def create_missing(self, seeds: dict[str, DataFrame] | None = None, names: Iterable[str] = STATE_SCHEMAS) -> list[str]:
+        """Create each table in ``names`` that is absent, holding its rows in ``seeds`` as the seed batch if there are any.
 
-    def create_missing(self) -> list[str]:
-        """Create every absent table as an empty table with its declared schema."""
+        Existing tables stay as they are, but must have the declared columns and types.
+        """
         made = []
-        for name, schema in STATE_SCHEMAS.items():
+        for name in names:
+            schema = STATE_SCHEMAS[name]
+            kinds = {f.name: f.dataType for f in schema.fields}
             try:
-                self.spark.read.schema(schema).parquet(self.path(name)).limit(0).collect()
-            except AnalysisException:
-                empty = self.spark.createDataFrame([], schema)
-                empty.write.mode("overwrite").partitionBy(self._partition(name)).parquet(self.path(name))
-                made.append(name)
+                found = {f.name: f.dataType for f in self.spark.read.parquet(self.path(name)).schema.fields}
+            except AnalysisException as error:
+                if error.getCondition() == "PATH_NOT_FOUND":
+                    rows = (seeds or {}).get(name, self.spark.createDataFrame([], schema))
+                    self._write(name, rows if name in SNAPSHOTS else rows.withColumn("batch_id", F.lit(SEED_BATCH)))
+                    made.append(name)
+                elif error.getCondition() != "UNABLE_TO_INFER_SCHEMA":  # a table without rows has no files
+                    raise
+                continue
+            # The types of partition columns are read off folder names.
+            partitions = self._partitions(name)
+            wrong = [c for c in kinds if c not in partitions and kinds[c] != found.get(c)]
+            if wrong:
+                raise ValueError(f"{self.path(name)} has other columns than declared: {', '.join(wrong)}")
         return made
 
     def read(self, name: str, before_batch: int | None = None) -> DataFrame:
         """A state table; for append tables optionally only batches before ``before_batch``."""
-        df = self.spark.read.schema(STATE_SCHEMAS[name]).parquet(self.path(name))
+        rows = self.spark.read.schema(STATE_SCHEMAS[name]).parquet(self.path(name))
         if name in SNAPSHOTS:
-            return df.filter(F.col("rec_territory").isNotNull())
-        if before_batch is not None:
-            df = df.filter(F.col("batch_id") < F.lit(before_batch))
-        return df
+            return rows.join(self._slots(name), ["feed_id", "slot", "poll_ts"], "left_semi").drop("slot")
+        return rows if before_batch is None else rows.filter(F.col("batch_id") < F.lit(before_batch))
 
     def append(self, name: str, rows: DataFrame, batch_id: int) -> None:
         """Write ``rows`` as batch ``batch_id``, replacing that batch if it was written before."""
-        cols = [f.name for f in STATE_SCHEMAS[name].fields if f.name != "batch_id"]
-        out = rows.select(*[F.col(c).cast(STATE_SCHEMAS[name][c].dataType) if c in rows.columns
-                            else F.lit(None).cast(STATE_SCHEMAS[name][c].dataType).alias(c) for c in cols])
-        (
-            out.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(self.path(name))
+        self._write(name, rows.withColumn("batch_id", F.lit(batch_id).cast("long")))
+
+    def _write(self, name: str, rows: DataFrame) -> None:
+        """Write whole partitions, in the declared columns; missing ones are null."""
+        columns = [
+            (F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in STATE_SCHEMAS[name].fields
+        ]
+        writer = rows.select(*columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*self._partitions(name)).parquet(self.path(name))
+
+    def _slots(self, name: str, before_batch: int | None = None) -> DataFrame:
+        """Per feed, the slot and poll of its snapshot."""
+        newest = self.read("snapshot_slots", before_batch).filter(F.col("table_name") == name).groupBy("feed_id")
+        return newest.agg(F.max_by(F.struct("slot", "poll_ts"), F.struct("batch_id", "poll_ts")).alias("s")).select("feed_id", "s.*")
+
+    def replace_snapshot(self, name: str, rows: DataFrame, polls: DataFrame, batch_id: int) -> None:
+        """Replace the snapshot of every feed in ``polls`` (feed_id, poll_ts), one row each, by its ``rows``."""
+        used = self._slots(name, batch_id).select("feed_id", F.col("slot").alias("used"))
+        free = stored(
+            polls.join(used, "feed_id", "left").select("feed_id", "poll_ts", F.coalesce(1 - F.col("used"), F.lit(0)).alias("slot")), "free-slots"
         )
+        self._write(name, rows.join(free, ["feed_id", "poll_ts"]))
+        self.append("snapshot_slots", free.withColumn("table_name", F.lit(name)), batch_id)
 
-    def replace_snapshot(self, name: str, rows: DataFrame, polls: DataFrame) -> None:
-        """Replace the snapshot of every feed in ``polls`` (feed_id, poll_ts).
+    def compact(self, names: list[str]) -> None:
+        """Merge the batches of append tables into few files, without changing a row; readers switch at once, when all is written.
 
-        Feeds whose poll has no rows get one marker row, so their old rows
-        are replaced too.
+        Not to be run while a batch is being written. The newest batch keeps a
+        partition of its own, as it may still be retried; older ones, but for
+        the seed, are merged under the number before it. A run that fails
+        leaves every table as it was.
         """
-        schema = STATE_SCHEMAS[name]
-        cols = [f.name for f in schema.fields]
-        data = rows.select(*cols)
-        empty_feeds = polls.select("feed_id", "poll_ts").join(rows.select("feed_id").distinct(), "feed_id", "left_anti")
-        markers = empty_feeds.select(
-            *[F.col(c) if c in ("feed_id", "poll_ts") else F.lit(None).cast(schema[c].dataType).alias(c) for c in cols]
-        )
-        (
-            data.unionByName(markers)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("feed_id")
-            .parquet(self.path(name))
-        )
-
-    def seed(self, alert_log: DataFrame, daily_history: DataFrame, summary_history: DataFrame) -> None:
-        """Load existing logs and histories as the seed batch."""
-        self.append("alert_log", alert_log, SEED_BATCH)
-        self.append("daily_history", daily_history, SEED_BATCH)
-        self.append("summary_history", summary_history, SEED_BATCH)
+        written = []
+        for name in names:
+            old = self.read(name)
+            newest = old.agg(F.max("batch_id")).first()[0]
+            if newest is None:
+                continue
+            merged = F.when(F.col("batch_id").isin(SEED_BATCH, newest), F.col("batch_id")).otherwise(F.lit(newest) - 1)
+            folder = f"{name}-{uuid.uuid4().hex}"
+            old.withColumn("batch_id", merged).hint("rebalance", "batch_id").write.partitionBy("batch_id").parquet(f"{self.root}/{folder}")
+            back = self.spark.read.schema(STATE_SCHEMAS[name]).parquet(f"{self.root}/{folder}")
+            if content(old.drop("batch_id")) != content(back.drop("batch_id")):
+                raise ValueError(f"{name} changed while it was compacted")
+            written.append((name, folder))
+        version = 1 + (self.spark.read.schema(VERSIONS).parquet(f"{self.root}/versions").count() if self.folders else 0)
+        rows = [(name, version + i, folder) for i, (name, folder) in enumerate(written)]
+        self.spark.createDataFrame(rows, VERSIONS).coalesce(1).write.mode("append").parquet(f"{self.root}/versions")
+        self.folders = self._folders()
+
+
+def content(rows: DataFrame) -> tuple:
+    """Row count and checksums that are equal for equal rows in any order, repeats counted."""
+    # Hashes skip nulls, so where they are is hashed as well.
+    row = [*rows.columns, *[F.col(c).isNull() for c in rows.columns]]
+    halves = lambda h: [F.sum(F.shiftright(h, 32)), F.sum(h.bitwiseAND(F.lit(0xFFFFFFFF)))]
+    return tuple(rows.agg(F.count(F.lit(1)), *halves(F.xxhash64(*row)), *halves(F.xxhash64(F.lit(1), *row))).first())
 
 
 def required_nulls_report(tables: dict[str, DataFrame]) -> DataFrame:
