@@ -109,8 +109,8 @@ def _slot(signature: np.ndarray) -> np.ndarray:
     return (signature & np.uint64(COUNT_SLOTS - 1)).astype(np.int64)
 
 
-def part_counts(docs: DataFrame, words: int, percent: int) -> np.ndarray:
-    """For each slot, how many parts fall into it, 255 meaning that or more."""
+def part_counts(docs: DataFrame, words: int, percent: int) -> dict[int, bytes]:
+    """For each slot, how many parts fall into it, 255 meaning that or more, in compressed pieces (see ``unpacked``)."""
 
     def add(counts: np.ndarray, slots: np.ndarray, n: np.ndarray) -> None:
         counts[slots] = np.minimum(counts[slots] + n, 255)
@@ -122,7 +122,7 @@ def part_counts(docs: DataFrame, words: int, percent: int) -> np.ndarray:
             for a, b in slices(texts):
                 _, _, signature = part_signatures(*shingle_sets(texts[a:b], words), percent)
                 add(counts, *np.unique(_slot(signature), return_counts=True))
-        for i, piece in enumerate(counts.reshape(-1, min(COUNT_PIECE, COUNT_SLOTS))):
+        for i, piece in enumerate(counts.reshape(-1, COUNT_PIECE)):
             if piece.any():
                 yield pd.DataFrame({"piece": [i], "counts": [zlib.compress(piece.tobytes(), 1)]})
 
@@ -139,10 +139,14 @@ def part_counts(docs: DataFrame, words: int, percent: int) -> np.ndarray:
 
     kinds = "piece int, counts binary"
     merged = docs.select("text").mapInPandas(count, kinds).repartition("piece").sortWithinPartitions("piece").mapInPandas(merge, kinds)
-    out = np.zeros(COUNT_SLOTS, np.uint8).reshape(-1, min(COUNT_PIECE, COUNT_SLOTS))
-    for i, packed in merged.toLocalIterator():
-        out[i] = np.frombuffer(zlib.decompress(packed), np.uint8)
-    return out.ravel()
+    return {i: bytes(packed) for i, packed in merged.toLocalIterator()}
+
+
+def unpacked(pieces: dict[int, bytes]) -> np.ndarray:
+    counts = np.zeros(COUNT_SLOTS, np.uint8)
+    for i, packed in pieces.items():
+        counts[i * COUNT_PIECE : (i + 1) * COUNT_PIECE] = np.frombuffer(zlib.decompress(packed), np.uint8)
+    return counts
 
 
 def rarest_parts(sets: np.ndarray, starts: np.ndarray, percent: int, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -168,6 +172,7 @@ def _sketches(words: int, percent: int, counts: Broadcast):
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: set[int] = set()
+        common = unpacked(counts.value)
         for batch in batches:
             ids, texts = batch["doc_id"].to_numpy(), batch["text"].tolist()
             for a, b in slices(texts):
@@ -175,7 +180,7 @@ def _sketches(words: int, percent: int, counts: Broadcast):
                 sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(sets), dtype=np.uint64)])
                 more = np.concatenate([[np.uint64(0)], np.cumsum(mix(sets ^ np.uint64(0x5555555555555555)), dtype=np.uint64)])
                 prints = np.diff(sums[starts]).view(np.int64)
-                doc, signature = rarest_parts(sets, starts, percent, counts.value)
+                doc, signature = rarest_parts(sets, starts, percent, common)
                 ends, signature = np.searchsorted(doc, np.arange(b - a + 1)), signature.view(np.int64)
                 # Equal sets have equal parts: one of them speaks for all in the task.
                 speaks = [p not in seen and not seen.add(p) for p in prints.tolist()]
@@ -294,7 +299,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     sketches = stored(docs.mapInPandas(
         _sketches(words, percent, counts), "doc_id long, n_shingles long, print_a long, print_b long, parts array<long>"
     ), "shingle-sketches")
-    counts.unpersist()
+    counts.destroy()  # the sketches are stored, so no later step needs it
     same = ["n_shingles", "print_a", "print_b"]
     firsts = sketches.filter("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first"))
     clusters = connected_components(_candidate_links(sketches))
