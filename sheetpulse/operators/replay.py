@@ -25,11 +25,11 @@ feed, so a window partition holds at most a day of one key's polls.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheetpulse.operators.changes import FOLLOW_UP, MAX_RELEASED, high_water, positive_today
-from sheetpulse.schemas import DAILY_KEY, POLL
+from sheetpulse.schemas import DAILY_KEY, NUM, POLL
 
 
 def _state(candidates: DataFrame, log: DataFrame, window: str) -> DataFrame:
@@ -73,7 +73,10 @@ def replay_alerts(
     ``released`` is true when the row's poll logged at most ``max_released``.
     """
     c = _state(positive_today(candidates), log, window)
-    logged = c.filter(F.col("row_record") & ~F.col("silent"))
+    return _released(c.filter(F.col("row_record") & ~F.col("silent")), max_released)
+
+
+def _released(logged: DataFrame, max_released: int) -> DataFrame:
     n = F.count(F.lit(1)).over(Window.partitionBy(*POLL))
     return logged.select(
         "feed_id",
@@ -85,6 +88,33 @@ def replay_alerts(
     )
 
 
+def cooldown_alerts(
+    candidates: DataFrame, log: DataFrame, window: str = FOLLOW_UP, max_released: int = MAX_RELEASED
+) -> DataFrame:
+    """As ``replay_alerts``, but a key alerts again only once its last alert is ``window`` old or older.
+
+    A rise that comes too early leaves no trace, so what is logged depends on
+    every decision before it. Each key's polls, a day's at most, are gone through in order.
+    """
+    per_poll = positive_today(candidates).groupBy(*DAILY_KEY, "poll_ts").agg(F.collect_list("rec_value").alias("found"))
+    keys = per_poll.groupBy(*DAILY_KEY).agg(F.array_sort(F.collect_list(F.struct("poll_ts", "found"))).alias("polls"))
+    kind = f"struct<last_ts:timestamp,max_value:{NUM.simpleString()},logged:array<struct<poll_ts:timestamp,rec_value:{NUM.simpleString()}>>>"
+    start = F.struct("last_ts", "max_value", F.array().alias("logged")).cast(kind)
+
+    def judge(state: Column, poll: Column) -> Column:
+        ts, top = poll["poll_ts"], state["max_value"]
+        due = state["last_ts"] <= ts - F.expr(f"INTERVAL {window}")
+        new = F.filter(poll["found"], lambda value: top.isNull() | (due & (value > top)))
+        after = F.struct(
+            F.greatest(state["last_ts"], ts).alias("last_ts"), F.greatest(top, F.array_max(new)).alias("max_value"),
+            F.concat(state["logged"], F.transform(new, lambda value: F.struct(ts.alias("poll_ts"), value.alias("rec_value")))).alias("logged"),
+        )
+        return F.when(F.size(new) > 0, after).otherwise(state)
+
+    judged = keys.join(high_water(log), DAILY_KEY, "left").select(*DAILY_KEY, F.aggregate("polls", start, judge)["logged"].alias("logged"))
+    return _released(judged.select(*DAILY_KEY, F.inline("logged")), max_released)
+
+
 def muted_rises(candidates: DataFrame, log: DataFrame, window: str = FOLLOW_UP) -> DataFrame:
     """Rises above the logged mark that stayed silent because the last alert was too old.
 

@@ -30,11 +30,11 @@ from sheetpulse.operators.revisions import (
     summary_revisions as new_summary_tuples,
     unseen,
 )
-from sheetpulse.plans import alerts, daily, reports, summary, unread
-from sheetpulse.plans.cycle import Dimensions, run_poll_cycle
+from sheetpulse.plans import alerts, daily, history, outlook, reports, summary, unread
+from sheetpulse.plans.cycle import Dimensions, create_state, run_poll_cycle
 from sheetpulse.schemas import MEASURES, NUM
 from sheetpulse.sources import polls as src
-from sheetpulse.sources.state import STATE_SCHEMAS, StateStore, fail_on_bad_rows, new_run_root, required_nulls_report
+from sheetpulse.sources.state import StateStore, fail_on_bad_rows, new_run_root, required_nulls_report
 from sheetpulse.streaming.polling import run_until_caught_up
 
 
@@ -533,7 +533,11 @@ def _dimensions(spark: SparkSession, d: str) -> Dimensions:
 def _seeded_store(spark: SparkSession, d: str, name: str, root: str | None = None, names: list[str] | None = None) -> StateStore:
     """The state tables under ``root``, by default a fresh folder; those absent are created from the given tables."""
     store = StateStore(spark, root or new_run_root(spark, name))
-    store.create_missing({table: _t(spark, d, table) for table in LOGS}, names or STATE_SCHEMAS)
+    seeds = {table: _t(spark, d, table) for table in LOGS}
+    if names:
+        store.create_missing(seeds, names)
+    else:
+        create_state(store, seeds)
     return store
 
 
@@ -641,3 +645,30 @@ def retracted_alerts(spark: SparkSession, d: str) -> DataFrame:
 def alert_latency(spark: SparkSession, d: str) -> DataFrame:
     """Per alert released by the stream, the time since a poll first showed its value."""
     return reports.alert_latency(alert_stream(spark, d).filter("released"), _distinct_series(spark, d), _t(spark, d, "daily_history"))
+
+
+def value_timeline(spark: SparkSession, d: str) -> DataFrame:
+    """What each count was and when, so that a sheet can be read as of any past time."""
+    return history.value_timeline(_polls(spark, d))
+
+
+def poll_archive(spark: SparkSession, d: str) -> DataFrame:
+    """Sheet rows of all polls, archived without storing unchanged ones again, as read back."""
+    folder = new_run_root(spark, "poll-archive")
+    history.archive_polls(_polls(spark, d), folder)
+    return history.archived_rows(spark, folder)
+
+
+def outbreak_signals(spark: SparkSession, d: str) -> DataFrame:
+    """Days on which a territory's count stood far above its own recent level."""
+    return outlook.outbreak_signals(_polls(spark, d))
+
+
+def nowcast(spark: SparkSession, d: str) -> DataFrame:
+    """What the newest counts will come to once late reports are in."""
+    return outlook.nowcast(_polls(spark, d))
+
+
+def alert_rule_backtest(spark: SparkSession, d: str) -> DataFrame:
+    """Alerts sent and missed under the follow-up rule, under a cooldown and without either."""
+    return reports.alert_rule_backtest(_polls(spark, d), _t(spark, d, "alert_log"))

@@ -20,6 +20,7 @@ from a table and written back to it are checkpointed first.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -31,9 +32,12 @@ from sheetpulse.operators.revisions import DAILY_TUPLE, SUMMARY_TUPLE, daily_rev
 from sheetpulse.plans import alerts
 from sheetpulse.plans.daily import DAILY, distinct_series, rejects_from, series_from, totals_from
 from sheetpulse.plans.summary import SUMMARY, summary_from
-from sheetpulse.schemas import LANDING_KEY
-from sheetpulse.sources.polls import newest_successful
-from sheetpulse.sources.state import StateStore
+from sheetpulse.schemas import DAILY_KEY, LANDING_KEY
+from sheetpulse.sources.polls import newest_successful, utc_date
+from sheetpulse.sources.state import STATE_SCHEMAS, StateStore
+
+#: Polls that landed at an unknown time count as the earliest.
+NO_DAY = dt.date(1900, 1, 1)
 
 
 @dataclass
@@ -49,17 +53,40 @@ def _semi(polls: DataFrame, keys: DataFrame) -> DataFrame:
     return polls.join(keys.select(*LANDING_KEY).distinct(), LANDING_KEY, "left_semi")
 
 
+def alert_marks(log: DataFrame, *batch: str) -> DataFrame:
+    """Per key (and batch), the largest value and latest time in a log; detection finds the same in them as in the log."""
+    marks = log.groupBy(*DAILY_KEY, *batch).agg(F.max("ts").alias("ts"), F.max("rec_value").alias("rec_value"))
+    return marks.hint("rebalance", "rec_dt")
+
+
+def marks_of(polls: DataFrame, marks: DataFrame) -> DataFrame:
+    """The marks that daily ``polls`` can meet: those dated on their own days, whose partitions alone are read."""
+    day = utc_date(F.col("poll_ts"))
+    first, last = polls.filter(F.col("tab") == DAILY).agg(F.min(day), F.max(day)).first()
+    return marks.filter(F.col("rec_dt").between(first, last))
+
+
+def create_state(store: StateStore, seeds: dict[str, DataFrame] | None = None) -> None:
+    """Create the state tables that are absent, from ``seeds`` where given; the alert marks are taken from the log."""
+    store.create_missing(seeds, [name for name in STATE_SCHEMAS if name != "alert_marks"])
+    store.create_missing({"alert_marks": alert_marks(store.read("alert_log"), "batch_id")}, ["alert_marks"])
+
+
 def in_order_polls(fresh_ok: DataFrame, handled: DataFrame) -> DataFrame:
     """Poll keys of successful fresh polls that are not late, in landing order.
 
     A poll is late when an earlier-landed poll of the same feed and tab (in
-    this batch or a previous one) has a larger poll time. The ordering window
-    holds poll keys only, one row per poll.
+    this batch or a previous one) has a larger poll time. That running maximum
+    is taken over days first and then within each day, so that no task holds
+    all polls of a feed.
     """
     prev = handled.filter("ok").groupBy("feed_id", "tab").agg(F.max("poll_ts").alias("prev_max"))
-    keys = fresh_ok.select(*LANDING_KEY, "landed_ts").join(prev, ["feed_id", "tab"], "left")
-    w = Window.partitionBy("feed_id", "tab").orderBy("landed_ts", "poll_ts").rowsBetween(Window.unboundedPreceding, -1)
-    seen_max = F.greatest(F.col("prev_max"), F.max("poll_ts").over(w))
+    keys = fresh_ok.select(*LANDING_KEY, "landed_ts", F.coalesce(utc_date(F.col("landed_ts")), F.lit(NO_DAY)).alias("day"))
+    earlier = lambda *order: Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    days = keys.groupBy("feed_id", "tab", "day").agg(F.max("poll_ts").alias("day_max")).join(prev, ["feed_id", "tab"], "left")
+    before = F.greatest("prev_max", F.max("day_max").over(earlier("day").partitionBy("feed_id", "tab")))
+    keys = keys.join(days.select("feed_id", "tab", "day", before.alias("max_before")), ["feed_id", "tab", "day"])
+    seen_max = F.greatest("max_before", F.max("poll_ts").over(earlier("landed_ts", "poll_ts").partitionBy("feed_id", "tab", "day")))
     keys = keys.withColumn("late", seen_max.isNotNull() & (F.col("poll_ts") < seen_max))
     return keys.filter(~F.col("late")).select(*LANDING_KEY)
 
@@ -85,7 +112,8 @@ def process_landings(landings: DataFrame, batch_id: int, store: StateStore, dims
     # Detection replays the in-order daily polls against the log so far.
     daily_ok = _semi(daily_all, ordered)
     candidates = series_from(daily_ok, today_only=True)
-    logged = replay_alerts(candidates, store.read("alert_log", before_batch=batch_id)).checkpoint()
+    logged = replay_alerts(candidates, marks_of(ordered, store.read("alert_marks", before_batch=batch_id))).checkpoint()
+    store.append("alert_marks", alert_marks(logged), batch_id)
     store.append("alert_log", ingest_stamp(logged, ["feed_id", "rec_dt", "rec_territory", "rec_value"]), batch_id)
 
     released = logged.filter("released").withColumnRenamed("ts", "poll_ts")
@@ -115,7 +143,7 @@ def run_poll_cycle(
     batch_id: int = 0,
 ) -> DataFrame:
     """One cycle over each feed's newest daily and summary poll; returns its outbox rows."""
-    store.create_missing()
+    create_state(store)
     newest = newest_successful(polls, DAILY).unionByName(newest_successful(polls, SUMMARY))
     process_landings(newest, batch_id, store, dims)
     return store.read("outbox").filter(F.col("batch_id") == batch_id).drop("batch_id")

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheetpulse.functions.parsing import parse_label_date
 from sheetpulse.functions.text import letters_key, truncate_count
+from sheetpulse.operators.changes import high_water, positive_today
 from sheetpulse.operators.countries import with_country_code
 from sheetpulse.operators.grid import (
     DAILY_FIRST_COL,
@@ -17,10 +20,12 @@ from sheetpulse.operators.grid import (
     series_entries,
     with_header,
 )
+from sheetpulse.operators.replay import cooldown_alerts, replay_alerts
 from sheetpulse.operators.revisions import DAILY_TUPLE, first_seen
 from sheetpulse.plans.daily import DAILY, daily_polls, polls_of, series_from
 from sheetpulse.schemas import DAILY_KEY, LANDING_KEY, MEASURES, NUM
 from sheetpulse.sources.polls import newest_successful, successful, utc_date
+from sheetpulse.sources.state import stored
 
 
 def feed_poll_health(polls: DataFrame) -> DataFrame:
@@ -222,11 +227,11 @@ def blind_feeds(polls: DataFrame) -> DataFrame:
     )
 
 
-def reporting_triangle(polls: DataFrame) -> DataFrame:
+def reporting_triangle(polls: DataFrame, width: int | None = DAILY_WIDTH) -> DataFrame:
     """Each date's count as it stood in the last poll of every day since, by delay in days."""
     day = utc_date(F.col("poll_ts"))
     last = successful(polls, DAILY).groupBy("feed_id", day.alias("day")).agg(F.max("poll_ts").alias("poll_ts"))
-    known = series_from(polls_of(daily_polls(polls), last)).filter(F.col("rec_dt") <= day)
+    known = series_from(polls_of(daily_polls(polls), last), width).filter(F.col("rec_dt") <= day)
     return (
         known.groupBy("feed_id", "rec_dt", "rec_territory", "poll_ts").agg(F.sum("rec_value").cast(NUM).alias("rec_value"))
         .select("feed_id", "rec_dt", "rec_territory", F.date_diff(day, "rec_dt").alias("delay_days"), "poll_ts", "rec_value")
@@ -276,3 +281,33 @@ def alert_latency(released: DataFrame, series: DataFrame, history: DataFrame) ->
     return released.join(first, DAILY_TUPLE).select(
         "feed_id", "rec_dt", "rec_territory", "rec_value", "first_ts", "ts", seconds.alias("latency_sec")
     )
+
+
+def alert_rule_backtest(polls: DataFrame, log: DataFrame) -> DataFrame:
+    """Alerts logged, released and missed per feed, had the follow-up rule been another.
+
+    ``within`` is the rule as it is, ``after`` makes it a cooldown, ``any``
+    drops it. A key is missed when its largest count exceeds all that was logged for it.
+    """
+    candidates = stored(positive_today(series_from(daily_polls(polls), today_only=True)), "alert-candidates")
+    replays = {
+        "within": replay_alerts(candidates, log),
+        "after": cooldown_alerts(candidates, log),
+        "any": replay_alerts(candidates, log, window="5000 years"),  # longer than any log
+    }
+    # Per rule and key, what was logged; the largest count is the same for all rules.
+    largest = candidates.groupBy(*DAILY_KEY).agg(F.max("rec_value").alias("largest"))
+    known = largest.join(high_water(log).select(*DAILY_KEY, "max_value"), DAILY_KEY, "left")
+    feeds = successful(polls, DAILY).select("feed_id").distinct()
+    reports = []
+    for rule, logged in replays.items():
+        per_key = logged.groupBy(*DAILY_KEY).agg(
+            F.count(F.lit(1)).alias("logged"), F.count(F.when(F.col("released"), 1)).alias("released"), F.max("rec_value").alias("highest")
+        )
+        top = F.greatest("max_value", "highest")
+        missed = F.count(F.when(top.isNull() | (F.col("largest") > top), 1))
+        per_feed = known.join(per_key, DAILY_KEY, "left").groupBy("feed_id").agg(F.sum("logged").alias("logged"), F.sum("released").alias("released"), missed.alias("missed"))
+        reports.append(feeds.join(per_feed, "feed_id", "left").select(
+            "feed_id", F.lit(rule).alias("rule"), *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("logged", "released", "missed")]
+        ))
+    return reduce(DataFrame.unionByName, reports)

@@ -4,6 +4,8 @@
   ``header_rejects``, ``unread_counts``, ``handled_polls``: append-only,
   partitioned by ``batch_id``. A retried batch overwrites its own partition, so
   it never appends twice; a batch reads state only from earlier batches.
+- ``alert_marks``: per batch and daily key, the largest value logged and the time
+  of the last alert, partitioned by date, so that a batch reads its own days only.
 - ``latest_daily``, ``latest_summary``: each feed's newest snapshot. A feed has
   two slots. A new snapshot is written to the slot not in use, and only then
   does ``snapshot_slots`` name it, in one small write, so readers never see half
@@ -50,6 +52,7 @@ STATE_SCHEMAS = {
     "daily_history": _with(S.DAILY_HISTORY, BATCH),
     "summary_history": _with(S.SUMMARY_HISTORY, BATCH),
     "alert_log": _with(S.ALERT_LOG, StructField("released", BooleanType()), BATCH),
+    "alert_marks": _with(S.ALERT_LOG, BATCH),
     "outbox": _with(S.OUTBOX, BATCH),
     "header_rejects": _with(S.HEADER_REJECTS, BATCH),
     "unread_counts": _with(S.UNREAD_COUNTS, BATCH),
@@ -117,12 +120,12 @@ class StateStore:
         return f"{self.root}/{self.folders.get(name, name)}"
 
     def _partitions(self, name: str) -> list[str]:
-        if name == "snapshot_slots":
-            return ["table_name", "batch_id"]
+        if name in ("snapshot_slots", "alert_marks"):
+            return ["table_name" if name == "snapshot_slots" else "rec_dt", "batch_id"]
         return ["feed_id", "slot"] if name in SNAPSHOTS else ["batch_id"]
 
     def create_missing(self, seeds: dict[str, DataFrame] | None = None, names: Iterable[str] = STATE_SCHEMAS) -> list[str]:
-        """Create each table in ``names`` that is absent, holding its rows in ``seeds`` as the seed batch if there are any.
+        """Create each table in ``names`` that is absent, holding its rows in ``seeds`` if there are any, as the seed batch unless they tell theirs.
 
         Existing tables stay as they are, but must have the declared columns and types.
         """
@@ -135,7 +138,8 @@ class StateStore:
             except AnalysisException as error:
                 if error.getCondition() == "PATH_NOT_FOUND":
                     rows = (seeds or {}).get(name, self.spark.createDataFrame([], schema))
-                    self._write(name, rows if name in SNAPSHOTS else rows.withColumn("batch_id", F.lit(SEED_BATCH)))
+                    dated = name in SNAPSHOTS or "batch_id" in rows.columns
+                    self._write(name, rows if dated else rows.withColumn("batch_id", F.lit(SEED_BATCH)))
                     made.append(name)
                 elif error.getCondition() != "UNABLE_TO_INFER_SCHEMA":  # a table without rows has no files
                     raise

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from sheetpulse.plans.cycle import Dimensions, process_landings
+from sheetpulse.plans.cycle import Dimensions, create_state, process_landings
 from sheetpulse.schemas import LANDED_POLL
 from sheetpulse.sources.state import StateStore
 
@@ -45,7 +45,7 @@ def start_polling(
     files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Start the polling stream; ``interval=None`` handles what has landed and stops."""
-    store.create_missing()
+    create_state(store)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         process_landings(batch, batch_id, store, dims)

@@ -1,18 +1,25 @@
 """Streams against models that take one landed poll after the other, in one batch and in several with a restart between."""
 
+import datetime as dt
 import os
 import time
 
 import pytest
 from pyspark.sql import functions as F
 
+from sheetpulse.operators.changes import high_water
 from sheetpulse.operators.revisions import DAILY_TUPLE, SUMMARY_TUPLE
 from sheetpulse.plans import catalog, daily, summary
+from sheetpulse.plans.cycle import in_order_polls, marks_of
 from sheetpulse.schemas import LANDING_KEY
 from sheetpulse.sources import polls as src
 from sheetpulse.streaming.polling import run_until_caught_up
 
 
+def rows_of(df):
+    return sorted(map(str, df.collect()))
+
+
 @pytest.fixture(scope="module")
 def landed(spark, sf001, tmp_path_factory):
     """The landed polls in three files, in landing order."""
@@ -71,3 +78,26 @@ def test_summary_values_are_dated_by_their_earliest_poll(spark, sf001, landed, s
 def test_batches_and_restarts_leave_the_same_tables(stores, table):
     one, many = (sorted(map(str, store.read(table).drop("batch_id", "id").collect())) for store in stores.values())
     assert one == many and one
+
+
+def test_a_batch_reads_the_marks_of_its_own_days_only(stores):
+    for store in stores.values():
+        marks = store.read("alert_marks")
+        assert rows_of(high_water(marks)) == rows_of(high_water(store.read("alert_log")))
+    polls = marks.sparkSession.createDataFrame([("daily", dt.datetime(2024, 3, 4, h)) for h in (1, 23)], "tab string, poll_ts timestamp")
+    met = marks_of(polls, marks)
+    assert {r.rec_dt for r in met.select("rec_dt").distinct().collect()} <= {dt.date(2024, 3, 4)}
+    assert "PartitionFilters: [isnotnull(rec_dt" in met._jdf.queryExecution().executedPlan().toString()
+
+
+def test_lateness_is_the_same_within_and_across_days(spark):
+    # Hours since the first of the month: when each poll landed, and when it was taken.
+    landed = [(1, 1), (2, 0), (3, 3), (3, 2), (25, 2), (26, 20), (50, 19), (51, 21), (51, 22), (None, 0)]
+    at = lambda h: h if h is None else dt.datetime(2024, 3, 1) + dt.timedelta(hours=h)
+    polls = spark.createDataFrame([("f", "daily", at(t), at(h)) for h, t in landed], "feed_id string, tab string, poll_ts timestamp, landed_ts timestamp")
+    handled = spark.createDataFrame([("f", "daily", at(1), True)], "feed_id string, tab string, poll_ts timestamp, ok boolean")
+    want, newest = [], 1
+    for _, taken in sorted(landed, key=lambda p: (p[0] or 0, p[1])):
+        want += [at(taken)] if taken >= newest else []
+        newest = max(newest, taken)
+    assert sorted(r.poll_ts for r in in_order_polls(polls, handled).collect()) == sorted(want)
