@@ -6,6 +6,9 @@ in the text less position in the passage) at most e apart. Shared q-grams are
 counted in overlapping bands of diagonals, and only bands that reach the bound
 are aligned, within the band.
 
+Short passages have too few q-grams for edits, and are found where they stand
+unchanged between word borders.
+
 Texts are compared in lower case with runs of white space as one space.
 """
 
@@ -19,12 +22,12 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetpulse.llm.text_arrays import code_points, mix, slices
+from sheetpulse.llm.text_arrays import code_points, mix, slices, span_hasher
 
 Q = 10
 #: Edits allowed per passage character.
 ERROR_RATE = 0.06
-#: Shorter passages are too common to be evidence, and are not searched.
+#: Shorter passages are found without edits only, and not within words.
 LEAST_CHARS = 40
 #: Benchmark characters searched for in one pass; a larger benchmark takes more passes.
 PASS_CHARS = 2_000_000
@@ -43,6 +46,15 @@ def _folded() -> np.ndarray:
     return table
 
 
+@lru_cache(1)
+def _joined() -> np.ndarray:
+    """Which code points have no word border between them: letters and digits, but for scripts without spaces."""
+    table = np.array([chr(i).isalnum() for i in range(0x110000)])
+    for first, end in ((0x0E00, 0x1100), (0x2E80, 0xAC00), (0x20000, 0x40000)):
+        table[first:end] = False
+    return table
+
+
 def fold(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Folded characters of all texts, a 0 after each; where each text begins; each character's place in its own text."""
     flat, begin = code_points([(t or "") + "\0" for t in texts])
@@ -72,6 +84,7 @@ class Passages:
         self.codes = [codes[a : b - 1] for a, b in zip(starts, starts[1:])]
         self.ids = [i for i, _ in items]
         use = [k for k, c in enumerate(self.codes) if len(c) >= LEAST_CHARS]
+        self.short = self._short_passages()
         self.edits = np.array([int(len(c) * ERROR_RATE) for c in self.codes], np.int64)
         self.bound = np.array([len(c) + 1 - Q * (int(len(c) * ERROR_RATE) + 1) for c in self.codes], np.int64)
         hashes = [gram_hashes(self.codes[k]) for k in use] or [np.zeros(0, np.uint64)]
@@ -85,6 +98,33 @@ class Passages:
         # A matching region is covered by so many windows that one holds at least this many shared q-grams.
         self.dense = min((int(self.bound[k] // ((len(self.codes[k]) + self.edits[k]) // WINDOW + 2)) for k in use), default=WINDOW + 1)
 
+    def _short_passages(self) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+        """By length, the sorted hashes of all short passages that hold a letter or digit, and their numbers."""
+        by_length: dict[int, list[tuple[int, int]]] = {}
+        for k, codes in enumerate(self.codes):
+            text = "".join(map(chr, codes)).strip() if len(codes) < LEAST_CHARS else ""
+            if any(map(str.isalnum, text)):
+                self.codes[k] = codes = np.array([ord(c) for c in text], np.uint32)
+                by_length.setdefault(len(codes), []).append((int(span_hasher(codes)(np.array([0]), np.array([len(codes)]))[0]), k))
+        return {n: (np.array([h for h, _ in sorted(found)], np.uint64), np.array([k for _, k in sorted(found)])) for n, found in by_length.items()}
+
+    def search_short(self, codes: np.ndarray) -> list[tuple[int, int, int]]:
+        """(item, start, end) of every place in ``codes`` where a short passage stands between word borders."""
+        if not self.short:
+            return []
+        joined = _joined()[codes]
+        border = np.ones(len(codes) + 1, bool)
+        border[1:-1] = ~(joined[1:] & joined[:-1])
+        at, hashes, found = np.flatnonzero(border), span_hasher(codes), []
+        for n, (known, items) in self.short.items():
+            first = at[at + n <= len(codes)]
+            first = first[border[first + n]]
+            spans = hashes(first, first + n)
+            low, high = np.searchsorted(known, spans, "left"), np.searchsorted(known, spans, "right")
+            for i in np.flatnonzero(low < high):
+                found += [(int(k), int(first[i]), int(first[i]) + n) for k in items[low[i] : high[i]] if np.array_equal(codes[first[i] : first[i] + n], self.codes[k])]
+        return found
+
     def search(self, codes: np.ndarray, hashes: np.ndarray) -> list[tuple[int, int, int, int]]:
         """(item, start, end, edits) of every passage found in one text."""
         at = np.flatnonzero(self.bits[hashes >> np.uint64(42)])
@@ -163,6 +203,10 @@ def find_passages(texts: list[str | None], items: tuple[tuple[int, str], ...]) -
         # A window at the border of two texts counts for both.
         first, last = np.searchsorted(starts, dense, "right") - 1, np.searchsorted(starts, np.minimum(dense + WINDOW, len(codes)), "left") - 1
         wanted = {int(k) for lo, hi in zip(first, last) for k in range(lo, hi + 1)}
+        short: dict[tuple[int, int], tuple[int, int]] = {}
+        for item, start, end in passages.search_short(codes):
+            k = int(np.searchsorted(starts, start, "right")) - 1
+            short[k, item] = min(short.get((k, item), (start, end)), (start, end))
         for k in range(b - a):
             found = []
             if k in wanted:
@@ -171,6 +215,8 @@ def find_passages(texts: list[str | None], items: tuple[tuple[int, str], ...]) -
                 for item, start, end, edits in passages.search(codes[lo:hi], hashes[lo : max(lo, hi - Q + 1)]):
                     found.append((passages.ids[item], int(where[start]), int(where[end - 1]) + 1, edits))
             out.append(found)
+        for (k, item), (start, end) in sorted(short.items()):
+            out[a + k].append((passages.ids[item], int(places[start]), int(places[end - 1]) + 1, 0))
     return out
 
 
@@ -189,12 +235,13 @@ def passage_matches(docs: DataFrame, benchmark: DataFrame, column: str = "matche
     ``docs`` needs text, ``benchmark`` item_id and text; other columns of
     ``docs`` stay, but one named like the new column is replaced. A passage
     repeated within a text is reported once, at its closest place. Null and
-    empty texts have no matches; passages that are null or under LEAST_CHARS
-    characters are not searched; an empty benchmark matches nothing. The
+    empty texts have no matches; passages under LEAST_CHARS characters match
+    unchanged and between word borders only; those that are null or without a
+    letter or digit match nothing, as does an empty benchmark. The
     benchmark is sent to the executors in parts of bounded size, with one pass
     over the texts for each.
     """
-    items = benchmark.filter(F.length("text") >= LEAST_CHARS).select(F.col("item_id").cast("long"), "text").distinct()
+    items = benchmark.filter(F.length("text") > 0).select(F.col("item_id").cast("long"), "text").distinct()
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
     parts = -(-total // PASS_CHARS)
     found: list[Column] = [F.array().cast(MATCHES)]

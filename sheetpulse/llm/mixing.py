@@ -4,8 +4,8 @@ Targets are turned into whole blocks of equal size by Sainte-Laguë
 apportionment: each next block goes to the source with the highest quotient
 target / (2 * blocks so far + 1). Every source's documents are put in a seeded
 random order and cut into blocks; the source contributes its quota of blocks
-from the front, starting over when it runs out. The quota is dealt evenly over
-output shards, so every shard holds the same mixture.
+from the front, starting over when it runs out. Before that, the quota is split
+into whole blocks for each output shard, so every shard holds the same mixture.
 """
 
 from __future__ import annotations
@@ -101,8 +101,8 @@ def mix_sources(
     """How many words of each document the mixture takes.
 
     ``docs`` needs doc_id, text and source; the result has doc_id, size,
-    source_size, target and taken, and ``shard``, the first output shard that
-    the document belongs to. ``weights`` may use source_rank (see
+    source_size, target and taken, and ``shards``, the output shard that each
+    pass over the source puts the document in. ``weights`` may use source_rank (see
     source_targets). A document is taken whole once per full pass over its
     source; the last document of a quota may be taken in part. The order
     depends on the seed, id and size only, so reruns agree. If ``row`` names a
@@ -130,11 +130,15 @@ def mix_sources(
         "quota_words", F.least(F.col("quota") * block_words, F.col("source_size") * max_epochs)
     )
     layout = ranges_before.alias("r").join(quotas.alias("q"), F.col("r.source").eqNullSafe(F.col("q.source"))).select(
-        F.col("r.source").alias("from_source"), F.col("range").alias("from_range"), "words_before", "source_size", "target", "quota_words"
+        F.col("r.source").alias("from_source"), F.col("range").alias("from_range"), "words_before", "source_size", "target", "quota", "quota_words"
     )
     within = Window.partitionBy("source", "range").orderBy("order", "doc_id", *own).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     passes = F.when(F.col("source_size") > 0, F.floor(F.col("quota_words") / F.col("source_size"))).otherwise(F.lit(0))
     shards = max(1, round(words * total_share / shard_words))
+    # Each shard has its quota of whole blocks from the source: those whose number lies within its share.
+    block = lambda turn: F.floor((turn * F.col("source_size") + F.col("start")) / block_words)
+    shard = lambda turn: (F.ceil((block(turn) + 1) * shards / F.col("quota")) - 1).cast("int")
+    turns = F.filter(F.sequence(F.lit(0), F.col("passes")), lambda turn: turn * F.col("source_size") + F.col("start") < F.col("quota_words"))
     return (
         placed.withColumn("end_within", F.sum("size").over(within))
         .join(layout, F.col("source").eqNullSafe(F.col("from_source")) & (F.col("range") == F.col("from_range")))
@@ -144,7 +148,7 @@ def mix_sources(
         .select(
             *own, "doc_id", "size", "source_size", "target",
             (F.col("passes") * F.col("size") + F.least("size", F.greatest(F.lit(0), F.col("rest") - F.col("start")))).cast("long").alias("taken"),
-            F.when(F.col("quota_words") > F.col("start"), F.floor(F.col("start") * shards / F.col("quota_words"))).cast("int").alias("shard"),
+            F.when(F.col("size") > 0, F.transform(turns, shard)).otherwise(F.array().cast("array<int>")).alias("shards"),
         )
     )
 
