@@ -34,7 +34,7 @@ from sheetpulse.plans.daily import DAILY, distinct_series, rejects_from, series_
 from sheetpulse.plans.summary import SUMMARY, summary_from
 from sheetpulse.schemas import DAILY_KEY, LANDING_KEY
 from sheetpulse.sources.polls import newest_successful, utc_date
-from sheetpulse.sources.state import STATE_SCHEMAS, StateStore
+from sheetpulse.sources.state import StateStore
 
 #: Polls that landed at an unknown time count as the earliest.
 NO_DAY = dt.date(1900, 1, 1)
@@ -68,7 +68,7 @@ def marks_of(polls: DataFrame, marks: DataFrame) -> DataFrame:
 
 def create_state(store: StateStore, seeds: dict[str, DataFrame] | None = None) -> None:
     """Create the state tables that are absent, from ``seeds`` where given; the alert marks are taken from the log."""
-    store.create_missing(seeds, [name for name in STATE_SCHEMAS if name != "alert_marks"])
+    store.create_missing(seeds)
     store.create_missing({"alert_marks": alert_marks(store.read("alert_log"), "batch_id")}, ["alert_marks"])
 
 

@@ -62,6 +62,8 @@ STATE_SCHEMAS = {
     ),
 }
 SNAPSHOTS = {"latest_daily", "latest_summary"}
+#: All but the alert marks, which are made from the alert log.
+GIVEN_TABLES = tuple(name for name in STATE_SCHEMAS if name != "alert_marks")
 VERSIONS = "table_name string, version int, folder string"
 
 
@@ -124,7 +126,7 @@ class StateStore:
             return ["table_name" if name == "snapshot_slots" else "rec_dt", "batch_id"]
         return ["feed_id", "slot"] if name in SNAPSHOTS else ["batch_id"]
 
-    def create_missing(self, seeds: dict[str, DataFrame] | None = None, names: Iterable[str] = STATE_SCHEMAS) -> list[str]:
+    def create_missing(self, seeds: dict[str, DataFrame] | None = None, names: Iterable[str] = GIVEN_TABLES) -> list[str]:
         """Create each table in ``names`` that is absent, holding its rows in ``seeds`` if there are any, as the seed batch unless they tell theirs.
 
         Existing tables stay as they are, but must have the declared columns and types.
