@@ -7,6 +7,7 @@ learnt by logistic regression on labelled texts.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,13 +16,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetpulse.llm.text_arrays import code_points, slices
+from sheetpulse.sources.state import stored
 
 LENGTHS = (4, 5, 6)
-BITS = 21
+BITS = 22
 #: Labelled texts per class that the model is fitted on.
 PER_CLASS = 1500
 #: N-grams kept, those that tell the classes apart best.
-FEATURES = 5_000
+FEATURES = 20_000
+#: Tasks that read the labelled texts.
+TASKS = 12
 
 
 def gram_buckets(texts: list[str | None]):
@@ -66,63 +70,108 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(total, -500, 500)))
 
 
-def fit(texts: list[str | None], labels: np.ndarray, toxic_share: float = 0.5, rounds: int = 150, ridge: float = 1e-3) -> ToxicityModel:
-    """Fit the classifier; ``toxic_share`` is the share of toxic texts where it will be used.
+def bucket_counts(examples: DataFrame) -> DataFrame:
+    """(bucket, seen, in_toxic): how many texts, and how many toxic ones, contain an n-gram of the bucket."""
 
-    With one class only, every text gets that class's share.
-    """
-    labels = np.asarray(labels, float)
-    toxic_share = min(max(toxic_share, 1e-6), 1 - 1e-6)
-    prior = float(np.log(toxic_share / (1 - toxic_share)))
-    toxic, clean = labels.sum(), len(labels) - labels.sum()
-    if not toxic or not clean:
-        return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), prior)
-    # Counted slice by slice, so that memory doesn't grow with the texts.
-    everything = np.ones(1 << BITS, bool)
-    seen, in_toxic = np.zeros(1 << BITS, np.float32), np.zeros(1 << BITS, np.float32)
-    for a, b in slices(texts):
-        text, bucket = contained(texts[a:b], everything)
-        seen += np.bincount(bucket, minlength=1 << BITS)
-        in_toxic += np.bincount(bucket, labels[text + a], 1 << BITS)
-    ratio = np.log((in_toxic + 1) / (toxic + 2)) - np.log((seen - in_toxic + 1) / (clean + 2))
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        everything = np.ones(1 << BITS, bool)
+        seen, in_toxic = np.zeros(1 << BITS, np.int32), np.zeros(1 << BITS, np.int32)
+        for batch in batches:
+            texts, toxic = batch["text"].tolist(), batch["toxic"].to_numpy()
+            for a, b in slices(texts):
+                text, bucket = contained(texts[a:b], everything)
+                seen += np.bincount(bucket, minlength=1 << BITS).astype(np.int32)
+                in_toxic += np.bincount(bucket[toxic[a:b][text] == 1], minlength=1 << BITS).astype(np.int32)
+        bucket = np.flatnonzero(seen)
+        yield pd.DataFrame({"bucket": bucket, "seen": seen[bucket], "in_toxic": in_toxic[bucket]})
+
+    counted = examples.select("text", "toxic").mapInPandas(count, "bucket int, seen long, in_toxic long")
+    return counted.groupBy("bucket").agg(F.sum("seen").alias("seen"), F.sum("in_toxic").alias("in_toxic"))
+
+
+def telling_buckets(examples: DataFrame, toxic: int, clean: int) -> pd.DataFrame:
+    """The FEATURES buckets that tell the classes apart best, with their log-count ratios, by bucket."""
     # How far the toxic count lies from what independence would give, in standard deviations.
-    expected = seen * toxic / len(labels)
-    surprise = np.where(seen >= 4, np.abs(in_toxic - expected) / np.sqrt(expected * clean / len(labels) + 1e-9), 0)
-    chosen = np.sort(np.argsort(-surprise, kind="stable")[:FEATURES])
-    chosen = chosen[surprise[chosen] > 2]
-    place = np.full(1 << BITS, -1, np.int32)
-    place[chosen] = np.arange(len(chosen))
-    row, bucket = contained(texts, place >= 0)
-    column = place[bucket]
-    value = ratio[chosen][column]
-    share = np.where(labels > 0, 0.5 / toxic, 0.5 / clean)  # both classes weigh the same
-    weight, bias = np.zeros(len(chosen)), 0.0
-    mean, square = np.zeros(len(chosen) + 1), np.zeros(len(chosen) + 1)
+    expected = F.col("seen") * toxic / (toxic + clean)
+    surprise = F.abs(F.col("in_toxic") - expected) / F.sqrt(expected * clean / (toxic + clean) + 1e-9)
+    best = (
+        bucket_counts(examples).filter("seen >= 4").withColumn("surprise", surprise).filter("surprise > 2")
+        .orderBy(F.desc("surprise"), "bucket").limit(FEATURES).toPandas().sort_values("bucket", ignore_index=True)
+    )
+    best["ratio"] = np.log((best.in_toxic + 1) / (toxic + 2)) - np.log((best.seen - best.in_toxic + 1) / (clean + 2))
+    return best[["bucket", "ratio"]]
+
+
+def regression(row: np.ndarray, column: np.ndarray, labels: np.ndarray, ratio: np.ndarray, rounds: int = 300, ridge: float = 1e-3):
+    """Weights of the features and a bias; text ``row[i]`` has feature ``column[i]``, whose value is its ratio."""
+    value = ratio[column]
+    share = np.where(labels > 0, 0.5 / labels.sum(), 0.5 / (1 - labels).sum())  # both classes weigh the same
+    weight, bias = np.zeros(len(ratio)), 0.0
+    mean, square = np.zeros(len(ratio) + 1), np.zeros(len(ratio) + 1)
     for t in range(1, rounds + 1):
         guess = 1 / (1 + np.exp(-np.clip(np.bincount(row, value * weight[column], len(labels)) + bias, -500, 500)))
         wrong = (guess - labels) * share
-        slope = np.append(np.bincount(column, wrong[row] * value, len(chosen)) + ridge * weight, wrong.sum())
+        slope = np.append(np.bincount(column, wrong[row] * value, len(ratio)) + ridge * weight, wrong.sum())
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         move = 0.04 * (mean / (1 - 0.9**t)) / (np.sqrt(square / (1 - 0.99**t)) + 1e-8)
         weight, bias = weight - move[:-1], bias - move[-1]
-    return ToxicityModel(chosen, weight * ratio[chosen], bias + prior)
+    return weight, bias
+
+
+def fit(examples: DataFrame, toxic_share: float) -> ToxicityModel:
+    """Fit the classifier on ``examples`` (doc_id, text, toxic); ``toxic_share`` is the share of toxic texts where it will be used.
+
+    Texts are read in parallel tasks. One task then fits the weights, on the
+    texts' feature numbers alone. With one class only, or without examples,
+    every text gets ``toxic_share``, kept a millionth away from 0 and 1.
+    """
+    toxic_share = min(max(toxic_share, 1e-6), 1 - 1e-6)
+    prior = float(np.log(toxic_share / (1 - toxic_share)))
+    size = dict(map(tuple, examples.groupBy("toxic").count().collect()))
+    if len(size) < 2:
+        return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), prior)
+    best = telling_buckets(examples, size[1], size[0])
+    buckets, ratio = best["bucket"].to_numpy(np.int64), best["ratio"].to_numpy(float)
+
+    def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        wanted = np.zeros(1 << BITS, bool)
+        wanted[buckets] = True
+        for batch in batches:
+            text, bucket = contained(batch["text"].tolist(), wanted)
+            cuts = np.searchsorted(text, np.arange(1, len(batch)))
+            found = np.split(np.searchsorted(buckets, bucket).astype(np.int32), cuts)
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "toxic": batch["toxic"], "features": found})
+
+    def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(list(batches), ignore_index=True)
+        column = np.concatenate(rows["features"].tolist()).astype(np.int64)
+        row = np.repeat(np.arange(len(rows)), rows["features"].map(len))
+        weight, bias = regression(row, column, rows["toxic"].to_numpy(float), ratio)
+        yield pd.DataFrame({"weight": [weight], "bias": [bias]})
+
+    fitted = (
+        examples.mapInPandas(features, "doc_id long, toxic int, features array<int>")
+        .repartition(1).sortWithinPartitions("doc_id", "toxic").mapInPandas(weigh, "weight array<double>, bias double").first()
+    )
+    return ToxicityModel(buckets, np.array(fitted["weight"]) * ratio, fitted["bias"] + prior)
 
 
 def train(docs: DataFrame, labels: DataFrame, seed: int = 3) -> ToxicityModel:
     """Fit on up to PER_CLASS documents of each class.
 
     ``docs`` needs doc_id and text, ``labels`` doc_id and toxic; rows without a
-    label of 0 or 1 are left out. The documents are chosen by hash of the id,
-    and only the chosen ones' texts reach the driver.
+    label of 0 or 1 are left out, and repeated ones count once. The documents
+    are chosen by hash of the id; of several with the same id, the smallest
+    text is taken. No text reaches the driver.
     """
-    labels = labels.filter("toxic in (0, 1) and doc_id is not null").select("doc_id", "toxic")
+    labels = labels.filter("toxic in (0, 1) and doc_id is not null").select(F.col("doc_id").alias("_id"), F.col("toxic").cast("int")).distinct()
     counts = dict(map(tuple, labels.groupBy("toxic").count().collect()))
-    pick = lambda toxic: labels.filter(F.col("toxic") == toxic).orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(PER_CLASS)
-    chosen = pick(0).unionByName(pick(1)).withColumnRenamed("doc_id", "_id")
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("_id")).select("doc_id", "text", "toxic").collect()
-    rows = sorted(map(tuple, rows), key=lambda r: r[0])
-    share = counts.get(1, 0) / max(1, sum(counts.values()))
-    return fit([r[1] for r in rows], np.array([r[2] for r in rows]), share)
+    pick = lambda toxic: labels.filter(F.col("toxic") == toxic).orderBy(F.xxhash64(F.lit(seed), "_id"), "_id").limit(PER_CLASS)
+    examples = (
+        docs.select("doc_id", "text").join(F.broadcast(pick(0).unionByName(pick(1))), F.col("doc_id") == F.col("_id"))
+        .groupBy(F.col("doc_id").cast("long"), "toxic").agg(F.min("text").alias("text")).repartition(TASKS)
+    )
+    return fit(stored(examples, "labelled-texts"), counts.get(1, 0) / max(1, sum(counts.values())))
 
 
 def toxicity(docs: DataFrame, model: ToxicityModel) -> Column:
