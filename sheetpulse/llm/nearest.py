@@ -18,6 +18,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sheetpulse.sources.state import stored
+
 #: Queries sent to the executors at a time.
 QUERY_BLOCK = 20_000
 #: The longest vectors, searched first so that every bucket starts with a useful bound.
@@ -122,7 +124,7 @@ def top_products(vectors: DataFrame, is_query: str, k: int = 20) -> DataFrame:
     for dimension, count in sorted(map(tuple, sizes)):
         same = vectors.filter(F.col("dimension") == dimension)
         longest = same.orderBy(F.desc("square"), "vec_id").limit(FIRST_VECTORS).select("vec_id", "vector").toPandas()
-        buckets = same.repartitionByRange(F.desc("square")).select("vec_id", "vector")
+        buckets = same.repartitionByRange(F.desc("square"), "vec_id").select("vec_id", "vector")
         blocks = -(-count // QUERY_BLOCK)
         for block in range(blocks):
             chosen = same.filter(is_query).filter(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block)
@@ -133,6 +135,7 @@ def top_products(vectors: DataFrame, is_query: str, k: int = 20) -> DataFrame:
             first = Best(len(rows), k)
             search(first, query_ids, queries, longest["vec_id"].to_numpy(), _matrix(longest["vector"]))
             sent = vectors.sparkSession.sparkContext.broadcast((query_ids, queries, first.bound))
-            found = found.unionByName(buckets.mapInPandas(_searcher(sent, k), "query_id long, vec_id long, score long"))
+            found = found.unionByName(stored(buckets.mapInPandas(_searcher(sent, k), "query_id long, vec_id long, score long"), "nearest"))
+            sent.destroy()  # the block's result is stored
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
