@@ -21,7 +21,7 @@ from functools import cached_property
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheetpulse.llm.text_arrays import slices, word_hashes
@@ -66,6 +66,21 @@ def token_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInPandas(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
 
 
+def frequent_tokens(counts: DataFrame, most: int = FREQUENT_TOKENS) -> tuple[pd.DataFrame, int]:
+    """The tokens that occur more often than some count, most frequent first, and that count.
+
+    It is the smallest count that leaves at most ``most`` tokens, found from how
+    many tokens share each count, so that only those tokens leave their tasks.
+    """
+    above = Window.orderBy(F.desc("n"))  # over few rows: n tokens have at most about sqrt(2 n) different counts
+    least = (
+        counts.groupBy("n").agg(F.count(F.lit(1)).alias("tokens")).withColumn("upto", F.sum("tokens").over(above))
+        .filter(F.col("upto") > most).agg(F.coalesce(F.max("n"), F.lit(0))).first()[0]
+    )
+    frequent = counts.filter(F.col("n") > least).toPandas()
+    return frequent.sort_values(["n", "token"], ascending=[False, True], ignore_index=True), least
+
+
 class Lookup:
     """Places of 64-bit hashes in a fixed list; -1 for those not in it."""
 
@@ -286,7 +301,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     checkpoint_root(docs.sparkSession)
     counts = token_counts(training).checkpoint()
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    frequent = counts.orderBy(F.desc("n"), "token").limit(FREQUENT_TOKENS).toPandas()
+    frequent, least = frequent_tokens(counts)
     scorer = Scorer(frequent["token"].to_numpy(np.int64).view(np.uint64), frequent["n"].to_numpy(np.int64), total, distinct)
     classes = scorer.class_counts()
     scorer.model, _ = train_on_all(training, scorer)
@@ -315,7 +330,6 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
         score,
         "doc_id long, n_tokens long, n_frequent long, n_other long, frequent double, frequent_other double, by_class double, rare array<long>",
     ).withColumn("row", F.monotonically_increasing_id()).checkpoint()
-    least = int(scorer.counts.min()) if len(scorer.counts) else 0
     rare = (
         scored.select("row", F.explode("rare").alias("token"))
         .join(counts.filter(F.col("n") <= least), "token", "left")
