@@ -24,6 +24,10 @@ BITS = 22
 PER_CLASS = 1500
 #: N-grams kept, those that tell the classes apart best.
 FEATURES = 20_000
+#: Standard deviations by which a bucket's toxic count must differ from chance; less lets thousands of chance finds in.
+SURPRISE = 4.0
+#: Characters (or features of texts) handled at a time, few enough to keep a worker small.
+SLICE = 100_000
 #: Tasks that read the labelled texts.
 TASKS = 12
 
@@ -42,7 +46,7 @@ def gram_buckets(texts: list[str | None]):
 def contained(texts: list[str | None], wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct pairs (text, bucket) among the wanted buckets."""
     pairs = [np.zeros(0, np.int64)]
-    for a, b in slices(texts):
+    for a, b in slices(texts, SLICE):
         for buckets, owner, n in gram_buckets(texts[a:b]):
             at = np.flatnonzero(wanted[buckets])
             at = at[owner[at] == owner[at + n - 1]]
@@ -78,10 +82,11 @@ def bucket_counts(examples: DataFrame) -> DataFrame:
         seen, in_toxic = np.zeros(1 << BITS, np.int32), np.zeros(1 << BITS, np.int32)
         for batch in batches:
             texts, toxic = batch["text"].tolist(), batch["toxic"].to_numpy()
-            for a, b in slices(texts):
+            for a, b in slices(texts, SLICE):
                 text, bucket = contained(texts[a:b], everything)
-                seen += np.bincount(bucket, minlength=1 << BITS).astype(np.int32)
-                in_toxic += np.bincount(bucket[toxic[a:b][text] == 1], minlength=1 << BITS).astype(np.int32)
+                for counts, own in ((seen, bucket), (in_toxic, bucket[toxic[a:b][text] == 1])):
+                    place, n = np.unique(own, return_counts=True)
+                    counts[place] += n.astype(np.int32)
         bucket = np.flatnonzero(seen)
         yield pd.DataFrame({"bucket": bucket, "seen": seen[bucket], "in_toxic": in_toxic[bucket]})
 
@@ -95,7 +100,7 @@ def telling_buckets(examples: DataFrame, toxic: int, clean: int) -> pd.DataFrame
     expected = F.col("seen") * toxic / (toxic + clean)
     surprise = F.abs(F.col("in_toxic") - expected) / F.sqrt(expected * clean / (toxic + clean) + 1e-9)
     best = (
-        bucket_counts(examples).filter("seen >= 4").withColumn("surprise", surprise).filter("surprise > 2")
+        bucket_counts(examples).filter("seen >= 4").withColumn("surprise", surprise).filter(F.col("surprise") > SURPRISE)
         .orderBy(F.desc("surprise"), "bucket").limit(FEATURES).toPandas().sort_values("bucket", ignore_index=True)
     )
     best["ratio"] = np.log((best.in_toxic + 1) / (toxic + 2)) - np.log((best.seen - best.in_toxic + 1) / (clean + 2))
@@ -104,14 +109,18 @@ def telling_buckets(examples: DataFrame, toxic: int, clean: int) -> pd.DataFrame
 
 def regression(row: np.ndarray, column: np.ndarray, labels: np.ndarray, ratio: np.ndarray, rounds: int = 300, ridge: float = 1e-3):
     """Weights of the features and a bias; text ``row[i]`` has feature ``column[i]``, whose value is its ratio."""
-    value = ratio[column]
+    parts = [slice(i, i + SLICE) for i in range(0, len(row), SLICE)]
+
+    def sums(into: np.ndarray, values: np.ndarray, of: np.ndarray, n: int) -> np.ndarray:
+        return sum((np.bincount(into[p], values[of[p]], n) for p in parts), np.zeros(n))
+
     share = np.where(labels > 0, 0.5 / labels.sum(), 0.5 / (1 - labels).sum())  # both classes weigh the same
     weight, bias = np.zeros(len(ratio)), 0.0
     mean, square = np.zeros(len(ratio) + 1), np.zeros(len(ratio) + 1)
     for t in range(1, rounds + 1):
-        guess = 1 / (1 + np.exp(-np.clip(np.bincount(row, value * weight[column], len(labels)) + bias, -500, 500)))
+        guess = 1 / (1 + np.exp(-np.clip(sums(row, ratio * weight, column, len(labels)) + bias, -500, 500)))
         wrong = (guess - labels) * share
-        slope = np.append(np.bincount(column, wrong[row] * value, len(ratio)) + ridge * weight, wrong.sum())
+        slope = np.append(ratio * sums(column, wrong, row, len(ratio)) + ridge * weight, wrong.sum())
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         move = 0.04 * (mean / (1 - 0.9**t)) / (np.sqrt(square / (1 - 0.99**t)) + 1e-8)
         weight, bias = weight - move[:-1], bias - move[-1]
@@ -144,8 +153,8 @@ def fit(examples: DataFrame, toxic_share: float) -> ToxicityModel:
 
     def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = pd.concat(list(batches), ignore_index=True)
-        column = np.concatenate(rows["features"].tolist()).astype(np.int64)
-        row = np.repeat(np.arange(len(rows)), rows["features"].map(len))
+        column = np.concatenate(rows["features"].tolist())
+        row = np.repeat(np.arange(len(rows), dtype=np.int32), rows["features"].map(len))
         weight, bias = regression(row, column, rows["toxic"].to_numpy(float), ratio)
         yield pd.DataFrame({"weight": [weight], "bias": [bias]})
 
