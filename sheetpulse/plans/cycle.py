@@ -15,7 +15,7 @@ are handled as if one at a time in landing order:
 - each feed's newest poll replaces its snapshot.
 
 Every write is a batch partition (or a snapshot's free slot), so a retried batch rewrites exactly what it wrote before. Results that are read
-from a table and written back to it are checkpointed first.
+from a table and written back to it are stored elsewhere first.
 """
 
 from __future__ import annotations
@@ -23,21 +23,23 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sheetpulse.operators.changes import attach_totals
 from sheetpulse.operators.replay import replay_alerts
 from sheetpulse.operators.revisions import DAILY_TUPLE, SUMMARY_TUPLE, daily_revisions, earlier_summary_revisions, ingest_stamp
 from sheetpulse.plans import alerts
-from sheetpulse.plans.daily import DAILY, distinct_series, rejects_from, series_from, totals_from
+from sheetpulse.plans.daily import DAILY, distinct_series, polls_of, rejects_from, series_from, totals_from
 from sheetpulse.plans.summary import SUMMARY, summary_from
 from sheetpulse.schemas import DAILY_KEY, LANDING_KEY
-from sheetpulse.sources.polls import newest_successful, utc_date
-from sheetpulse.sources.state import StateStore
+from sheetpulse.sources.polls import new_landings, newest_successful, utc_date
+from sheetpulse.sources.state import StateStore, stored
 
 #: Polls that landed at an unknown time count as the earliest.
 NO_DAY = dt.date(1900, 1, 1)
+#: Microseconds, more than lie between any two polls.
+SPAN = 10**18
 
 
 @dataclass
@@ -49,8 +51,19 @@ class Dimensions:
     channels: DataFrame
 
 
-def _semi(polls: DataFrame, keys: DataFrame) -> DataFrame:
-    return polls.join(keys.select(*LANDING_KEY).distinct(), LANDING_KEY, "left_semi")
+def landing_order(landed_ts: Column, poll_ts: Column) -> Column:
+    """A number that orders polls by when they landed and then by their time, which ``polled_at`` reads from it.
+
+    The smallest per sheet row is found in a hash table, while a struct would need all rows sorted.
+    """
+    micros = lambda ts: F.unix_micros(ts).cast("decimal(19,0)")
+    landed = F.coalesce(micros(landed_ts), F.lit(-SPAN // 10).cast("decimal(19,0)"))
+    return (landed * F.lit(SPAN).cast("decimal(19,0)") + micros(poll_ts) + F.lit(SPAN // 2)).cast("decimal(38,0)")
+
+
+def polled_at(order: Column) -> Column:
+    """The poll's time in a number from ``landing_order``."""
+    return F.timestamp_micros(F.pmod(order, F.lit(SPAN).cast("decimal(19,0)")).cast("long") - F.lit(SPAN // 2))
 
 
 def alert_marks(log: DataFrame, *batch: str) -> DataFrame:
@@ -92,33 +105,36 @@ def in_order_polls(fresh_ok: DataFrame, handled: DataFrame) -> DataFrame:
 
 
 def process_landings(landings: DataFrame, batch_id: int, store: StateStore, dims: Dimensions) -> None:
-    """Handle one batch of landed responses and write every state table."""
+    """Handle one batch of landed responses and write every state table.
+
+    Grids stay in the files they landed in: which of them a step reads is told by short stored lists.
+    """
     handled = store.read("handled_polls", before_batch=batch_id)
-    fresh = landings.join(handled.select(*LANDING_KEY), LANDING_KEY, "left_anti").dropDuplicates(LANDING_KEY).checkpoint()
+    fresh, keys = new_landings(landings, handled)
     ok = fresh.filter(F.col("values").isNotNull())
-    ordered = in_order_polls(ok, handled).checkpoint()
+    ordered = stored(in_order_polls(keys.filter("ok"), handled), "polls-in-order")
 
     # Histories take every successful poll, late ones included.
     daily_all = ok.filter(F.col("tab") == DAILY)
     summary_all = ok.filter(F.col("tab") == SUMMARY)
     # A daily value is dated by the poll that landed first with it, so what is written never has to change.
-    landed = daily_all.withColumn("poll_ts", F.struct("landed_ts", "poll_ts"))
-    new_daily = daily_revisions(distinct_series(landed), store.read("daily_history", before_batch=batch_id)).withColumn("ts", F.col("ts.poll_ts"))
-    store.append("daily_history", ingest_stamp(new_daily, DAILY_TUPLE).checkpoint(), batch_id)
+    landed = daily_all.withColumn("poll_ts", landing_order(F.col("landed_ts"), F.col("poll_ts")))
+    new_daily = daily_revisions(distinct_series(landed), store.read("daily_history", before_batch=batch_id)).withColumn("ts", polled_at(F.col("ts")))
+    store.append("daily_history", stored(ingest_stamp(new_daily, DAILY_TUPLE), "new-daily-history"), batch_id)
     new_summary = earlier_summary_revisions(summary_from(summary_all), store.read("summary_history", before_batch=batch_id))
-    store.append("summary_history", ingest_stamp(new_summary, SUMMARY_TUPLE).checkpoint(), batch_id)
+    store.append("summary_history", stored(ingest_stamp(new_summary, SUMMARY_TUPLE), "new-summary-history"), batch_id)
     store.append("header_rejects", rejects_from(daily_all), batch_id)
 
     # Detection replays the in-order daily polls against the log so far.
-    daily_ok = _semi(daily_all, ordered)
+    late = stored(keys.filter("ok").join(ordered, LANDING_KEY, "left_anti").select("_place"), "late-landings")
+    daily_ok = daily_all.join(late, "_place", "left_anti")
     candidates = series_from(daily_ok, today_only=True)
-    logged = replay_alerts(candidates, marks_of(ordered, store.read("alert_marks", before_batch=batch_id))).checkpoint()
+    logged = stored(replay_alerts(candidates, marks_of(ordered, store.read("alert_marks", before_batch=batch_id))), "logged-changes")
     store.append("alert_marks", alert_marks(logged), batch_id)
     store.append("alert_log", ingest_stamp(logged, ["feed_id", "rec_dt", "rec_territory", "rec_value"]), batch_id)
 
     released = logged.filter("released").withColumnRenamed("ts", "poll_ts")
-    alert_polls = released.select("feed_id", "poll_ts").distinct().withColumn("tab", F.lit(DAILY))
-    totals = totals_from(_semi(daily_ok, alert_polls))
+    totals = totals_from(polls_of(daily_ok, released))
     rendered = alerts.render(attach_totals(released, totals), dims.aliases)
     outbox = alerts.route(alerts.envelope(rendered, dims.feeds), dims.channels)
     store.append("outbox", outbox, batch_id)
@@ -127,12 +143,10 @@ def process_landings(landings: DataFrame, batch_id: int, store: StateStore, dims
     newest = ordered.groupBy("feed_id", "tab").agg(F.max("poll_ts").alias("poll_ts"))
     newest_daily = newest.filter(F.col("tab") == DAILY)
     newest_summary = newest.filter(F.col("tab") == SUMMARY)
-    store.replace_snapshot("latest_daily", series_from(_semi(daily_ok, newest_daily)), newest_daily, batch_id)
-    store.replace_snapshot("latest_summary", summary_from(_semi(summary_all, newest_summary)), newest_summary, batch_id)
+    store.replace_snapshot("latest_daily", series_from(polls_of(daily_ok, newest_daily)), newest_daily, batch_id)
+    store.replace_snapshot("latest_summary", summary_from(polls_of(summary_all, newest_summary)), newest_summary, batch_id)
 
-    store.append(
-        "handled_polls", fresh.select(*LANDING_KEY, F.col("values").isNotNull().alias("ok")), batch_id
-    )
+    store.append("handled_polls", keys.select(*LANDING_KEY, "ok"), batch_id)
 
 
 def run_poll_cycle(

@@ -1,8 +1,8 @@
 """Continuous polling over landed responses with Structured Streaming.
 
-Landed responses are read as a file stream with their declared schema. Each
-micro-batch is handed to ``process_landings`` through ``foreachBatch``; the
-stream's checkpoint records which files were handled, and every write is a
+Landed responses are read as a file stream with their declared schema. The
+stream tells which files landed; ``foreachBatch`` hands these to
+``process_landings``, which reads of them what each step needs. The stream's checkpoint records which files were handled, and every write is a
 partition of the batch id, so a stopped and restarted query resumes after the
 last committed batch and a retried batch rewrites instead of appending twice.
 
@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sheetpulse.plans.cycle import Dimensions, create_state, process_landings
 from sheetpulse.schemas import LANDED_POLL
+from sheetpulse.sources.polls import plain_path, read_polls
 from sheetpulse.sources.state import StateStore
 
 
@@ -48,9 +49,11 @@ def start_polling(
     create_state(store)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        process_landings(batch, batch_id, store, dims)
+        files = [plain_path(name) for name, in batch.distinct().collect()]
+        if files:
+            process_landings(read_polls(spark, *files), batch_id, store, dims)
 
-    writer = landed_stream(spark, landing_folder, files_per_batch).writeStream.foreachBatch(handle)
+    writer = landed_stream(spark, landing_folder, files_per_batch).select("_metadata.file_path").writeStream.foreachBatch(handle)
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     return writer.start()

@@ -1,6 +1,7 @@
 """Streams against models that take one landed poll after the other, in one batch and in several with a restart between."""
 
 import datetime as dt
+import glob
 import os
 import time
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from sheetpulse.operators.changes import high_water
 from sheetpulse.operators.revisions import DAILY_TUPLE, SUMMARY_TUPLE
 from sheetpulse.plans import catalog, daily, summary
-from sheetpulse.plans.cycle import in_order_polls, marks_of
+from sheetpulse.plans.cycle import in_order_polls, landing_order, marks_of, polled_at
 from sheetpulse.schemas import LANDING_KEY
 from sheetpulse.sources import polls as src
 from sheetpulse.streaming.polling import run_until_caught_up
@@ -90,6 +91,22 @@ def test_a_batch_reads_the_marks_of_its_own_days_only(stores):
     assert "PartitionFilters: [isnotnull(rec_dt" in met._jdf.queryExecution().executedPlan().toString()
 
 
+def test_grids_stay_in_the_files_they_landed_in(spark, sf001, landed):
+    store = catalog._seeded_store(spark, sf001, "stream-places")
+    copies = lambda: {*glob.glob(f"{spark.sparkContext.getCheckpointDir().removeprefix('file:')}/rdd-*")}
+    before = copies()
+    run_until_caught_up(spark, landed[1].replace("[0-9]", "[0]"), store, catalog._dimensions(spark, sf001), f"{store.root}/_checkpoint")
+    assert store.read("handled_polls").count() and copies() == before
+
+
+def test_polls_are_ordered_by_landing_and_keep_their_time(spark):
+    at = lambda h: h if h is None else dt.datetime(1970, 1, 1) + dt.timedelta(hours=h, microseconds=1)
+    pairs = [(None, 7), (-9, 5), (-1, -3), (1, -2), (1, 2), (2, -5)]
+    polls = spark.createDataFrame([(at(a), at(b)) for a, b in reversed(pairs)], "landed_ts timestamp, poll_ts timestamp")
+    order = landing_order(F.col("landed_ts"), F.col("poll_ts"))
+    assert [r[0] for r in polls.orderBy(order).select(polled_at(order)).collect()] == [at(b) for _, b in pairs]
+
+
 def test_lateness_is_the_same_within_and_across_days(spark):
     # Hours since the first of the month: when each poll landed, and when it was taken.
     landed = [(1, 1), (2, 0), (3, 3), (3, 2), (25, 2), (26, 20), (50, 19), (51, 21), (51, 22), (None, 0)]
