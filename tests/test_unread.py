@@ -1,5 +1,6 @@
 """Texts that are no numbers, against a plain model that reads every cell of every poll."""
 
+import datetime as dt
 import re
 from collections import defaultdict
 from decimal import Decimal
@@ -10,6 +11,9 @@ from pyspark.sql import functions as F
 from sheetpulse.functions.parsing import parse_label_date
 from sheetpulse.operators.grid import DAILY_WIDTH, SUMMARY_COLUMNS
 from sheetpulse.plans import catalog
+from sheetpulse.plans.unread import unread_counts
+from sheetpulse.schemas import LANDED_POLL
+from sheetpulse.sources.state import new_run_root
 
 NUMBER = r"([0-9]+(\.[0-9]*)?|\.[0-9]+)"
 
@@ -49,3 +53,14 @@ def test_unread_counts_equal_a_model(spark, folder, request):
     tables = request.getfixturevalue(folder)
     got = [tuple(r) for r in catalog.unread_counts(spark, tables).collect()]
     assert len(got) == len(set(got)) and set(got) == expected(spark, catalog._polls(spark, tables)) and got
+
+
+def test_a_text_on_two_rows_or_under_two_equal_dates_counts_once_per_poll(spark):
+    # Made-up sheets: the second one has the territory on two rows.
+    header = ["", "Territory", "3/4/2024", "3/4/2024"]
+    grids = [[["t"], [], [], header, ["", "A", "tbd", "tbd"], *more] for more in ([], [["", "A", "tbd"]])]
+    rows = [("f", dt.datetime(2024, 3, 4, h), "daily", grid, dt.datetime(2024, 3, 4, h)) for h, grid in enumerate(grids)]
+    spark.createDataFrame(rows, LANDED_POLL).write.parquet(folder := new_run_root(spark, "made-up"))
+    found = unread_counts(spark.read.parquet(folder))
+    assert "collect_set" not in found._jdf.queryExecution().executedPlan().toString()  # no list of polls per sheet row
+    assert [(r.rec_territory, r.cell, r.n_polls) for r in found.collect()] == [("A", "tbd", 2)]
