@@ -150,3 +150,9 @@ def test_a_cooldown_forgets_rises_that_come_too_early(spark):
     polls = spark.createDataFrame([("f", ts, "daily", grid([day], A=[n]), ts) for ts, n in zip(at, (1, 5, 4))], LANDED_POLL)
     found = {r.rule: (r.logged, r.released, r.missed) for r in reports.alert_rule_backtest(polls, spark.createDataFrame([], ALERT_LOG)).collect()}
     assert found == {"within": (2, 2, 0), "after": (2, 2, 1), "any": (2, 2, 0)}
+
+
+def test_runs_are_found_without_moving_the_texts_of_every_poll(spark, sf001):
+    plan = history.value_timeline(landed(spark, sf001))._jdf.queryExecution().executedPlan().toString()
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    assert windows and not any("cells#" in line for line in windows)
