@@ -9,6 +9,8 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from sheetpulse.operators import grid
+from sheetpulse.plans import catalog
 from sheetpulse.operators import changes as ch
 from sheetpulse.plans import alerts, daily, summary
 from sheetpulse.schemas import ALERT_LOG, COUNTRY_ALIASES, LANDED_POLL
@@ -135,3 +137,14 @@ def test_summary_grid(spark, blank):
         "Hong Kong": (5, 0, 0, 0, 1.5, -1),
         "Italy": (7, 0, 0, 0, 0, 0),
     }
+
+
+def test_fingerprints_tell_nulls_and_borders_of_cells_apart(spark):
+    cells = [[], None, [None], [""], ["a", "b"], ["ab"], ["a", None, "b"], ["a", "b", None], ['a","b']]
+    rows = spark.createDataFrame([(c,) for c in cells * 2], "cells array<string>")
+    assert rows.select(grid.fingerprint("cells")).distinct().count() == len(cells)
+
+
+def test_unpivoting_is_compiled(spark, sf001):
+    plan = catalog.fill_blanks(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "posexplode(header" in plan and "inline(" not in plan
