@@ -1,6 +1,7 @@
 """Operational reports on small made-up polls."""
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -97,3 +98,20 @@ def test_time_from_first_showing_to_alert(spark):
     history = spark.createDataFrame([("f", day, "A", 5, at(7))], columns.format("ts"))
     found = {r.rec_value: (r.first_ts, r.latency_sec) for r in reports.alert_latency(alerts, series, history).collect()}
     assert found == {5: (at(7), 7200), 6: (at(8), 7200)}
+
+
+def test_first_times_of_alerts_are_found_without_moving_sheet_rows(spark):
+    day, at = dt.date(2024, 3, 5), lambda h: dt.datetime(2024, 3, 5, h)
+    grid = lambda a, b: [[], [], [], ["", "Territory", "3/4/2024", "3/5/2024", "3/5/2024"], ["", "A", "9", a, "2"], ["", "B", "1", b], ["", "", "1", "1"]]
+    landed = [("f", at(h), "daily", grid(a, b), at(h)) for h, a, b in [(8, "1,5", "7"), (9, "15", "8"), (10, "16", "8")]]
+    polls = spark.createDataFrame(landed, LANDED_POLL)
+    keys = spark.createDataFrame([("f", day, "A"), ("f", day, "A"), ("g", day, "B")], "feed_id string, rec_dt date, rec_territory string")
+    series = daily.series_of_keys(polls, keys)
+    want = [(at(h), day, "A", v) for h, a in ((8, 15), (9, 15), (10, 16)) for v in (2, a)]
+    assert sorted(tuple(r)[1:] for r in series.collect()) == want
+    released = spark.createDataFrame([("f", at(10), day, "A", Decimal(15))], "feed_id string, ts timestamp, rec_dt date, rec_territory string, rec_value decimal(38,6)")
+    history = released.filter("false")
+    plan = reports.alert_latency(released, series, history)
+    assert [r.first_ts for r in plan.collect()] == [at(8)]
+    moved = [line for line in plan._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning" in line]
+    assert not any("cells" in line or "header_dt" in line for line in moved)
