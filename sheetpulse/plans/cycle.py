@@ -33,7 +33,7 @@ from sheetpulse.plans import alerts
 from sheetpulse.plans.daily import DAILY, distinct_series, polls_of, rejects_from, series_from, totals_from
 from sheetpulse.plans.summary import SUMMARY, summary_from
 from sheetpulse.schemas import DAILY_KEY, LANDING_KEY
-from sheetpulse.sources.polls import new_landings, newest_successful, utc_date
+from sheetpulse.sources.polls import listed, new_landings, newest_successful, utc_date
 from sheetpulse.sources.state import StateStore, stored
 
 #: Polls that landed at an unknown time count as the earliest.
@@ -126,8 +126,8 @@ def process_landings(landings: DataFrame, batch_id: int, store: StateStore, dims
     store.append("header_rejects", rejects_from(daily_all), batch_id)
 
     # Detection replays the in-order daily polls against the log so far.
-    late = stored(keys.filter("ok").join(ordered, LANDING_KEY, "left_anti").select("_place"), "late-landings")
-    daily_ok = daily_all.join(late, "_place", "left_anti")
+    late = keys.filter("ok").join(ordered, LANDING_KEY, "left_anti")
+    daily_ok = listed(daily_all, late, keep=False)
     candidates = series_from(daily_ok, today_only=True)
     logged = stored(replay_alerts(candidates, marks_of(ordered, store.read("alert_marks", before_batch=batch_id))), "logged-changes")
     store.append("alert_marks", alert_marks(logged), batch_id)

@@ -64,7 +64,39 @@ def test_no_grid_is_shuffled_once_the_table_is_larger_than_what_is_broadcast(spa
     assert all("BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan for plan in plans)
 
 
-def files(folder):
+@pytest.fixture
+def nothing_short_enough(spark):
+    """No table is broadcast for its size, as if all were large."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_grids_stay_in_place_however_many_polls_are_left_out(spark, sf001, nothing_short_enough):
+    polls = src.read_polls(spark, src.table_path(sf001, "sheet_polls"))
+    handled = polls.filter("tab = 'summary'").select(*LANDING_KEY)
+    fresh, keys = src.new_landings(polls, handled)
+    plans = [plan_of(df) for df in (fresh, src.distinct_landings(polls), src.newest_successful(polls, "daily"))]
+    assert all("BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan for plan in plans)
+    assert rows(fresh.select(*LANDING_KEY)) == rows(polls.filter("tab = 'daily'").select(*LANDING_KEY).distinct()) == rows(keys.select(*LANDING_KEY))
+
+
+def test_listed_polls_are_found_in_every_block_of_a_file(spark, tmp_path):
+    spark.range(5000).coalesce(1).write.parquet(str(tmp_path / "ids"))
+    placed = src._placed(spark.read.parquet(str(tmp_path / "ids")))
+    chosen = placed.filter("id % 7 = 0 or id between 1020 and 1030")
+    ids = lambda df: {r.id for r in df.select("id").collect()}
+    assert ids(src.listed(placed, chosen)) == ids(chosen)
+    assert ids(src.listed(placed, chosen, keep=False)) == set(range(5000)) - ids(chosen)
+    assert ids(src.listed(placed, chosen.limit(0), keep=False)) == set(range(5000))
+
+
+def test_grids_stay_in_place_however_many_polls_are_wanted(spark, sdef files(folder):
     return {str(p): p.stat().st_mtime_ns for p in Path(folder).rglob("*")}
 
 
