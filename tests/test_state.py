@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from sheetpulse.plans import catalog
+from sheetpulse.plans import catalog, daily
 from sheetpulse.schemas import LANDING_KEY
 from sheetpulse.sources import polls as src
 from sheetpulse.sources import state
@@ -96,7 +96,15 @@ def test_listed_polls_are_found_in_every_block_of_a_file(spark, tmp_path):
     assert ids(src.listed(placed, chosen.limit(0), keep=False)) == set(range(5000))
 
 
-def test_grids_stay_in_place_however_many_polls_are_wanted(spark, sdef files(folder):
+def test_grids_stay_in_place_however_many_polls_are_wanted(spark, sf001, nothing_short_enough):
+    polls = daily.daily_polls(src.read_polls(spark, src.table_path(sf001, "sheet_polls")))
+    wanted = polls.filter("minute(poll_ts) < 30").select("feed_id", "poll_ts")
+    found = daily.polls_of(polls, wanted.union(wanted))
+    assert "Exchange hashpartitioning" not in plan_of(found)
+    assert rows(found.select("feed_id", "poll_ts")) == rows(wanted) and wanted.count() < polls.count()
+
+
+def files(folder):
     return {str(p): p.stat().st_mtime_ns for p in Path(folder).rglob("*")}
 
 
