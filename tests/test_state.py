@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from sheetpulse.operators.revisions import DAILY_TUPLE, first_seen
 from sheetpulse.plans import catalog, daily
 from sheetpulse.schemas import LANDING_KEY
 from sheetpulse.sources import polls as src
@@ -104,6 +105,12 @@ def test_grids_stay_in_place_however_many_polls_are_wanted(spark, sf001, nothing
     assert rows(found.select("feed_id", "poll_ts")) == rows(wanted) and wanted.count() < polls.count()
 
 
+def test_first_times_of_values_are_found_without_moving_values(spark, sf001):
+    polls = src.successful(src.read_polls(spark, src.table_path(sf001, "sheet_polls")), "daily")
+    moved = [line for line in plan_of(first_seen(daily.distinct_series(polls), DAILY_TUPLE)).splitlines() if "Exchange hashpartitioning" in line]
+    assert moved and not any("rec_value" in line for line in moved)
+
+
 def files(folder):
     return {str(p): p.stat().st_mtime_ns for p in Path(folder).rglob("*")}
 
