@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import pytest
 
+from sheetpulse.operators.grid import fingerprint, texts_by_name
 from sheetpulse.plans import catalog, daily, history, outlook, reports
 from sheetpulse.schemas import ALERT_LOG, LANDED_POLL
 from sheetpulse.sources import polls as src
@@ -66,6 +67,14 @@ def test_archive_stores_runs_of_equal_rows(spark, tmp_path):
     assert found == [(0, t[0], t[1], ["a"]), (0, t[1], t[3], ["b"]), (0, t[3], None, ["a"]), (1, t[0], t[3], []), (1, t[4], None, [])]
 
 
+def test_tasks_keep_no_texts_while_they_look_for_repeated_rows(spark):
+    texts = spark.range(0, 60_000, 1, 1).selectExpr("'f' feed_id", "if(id % 7 = 0, null, array(string(id % 25000), null)) cells")
+    found = texts_by_name(texts.withColumn("name", fingerprint("feed_id", "cells")))
+    assert found.count() == texts.distinct().count() == found.select("cells").distinct().count()
+    before_moving = found._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning")[1]
+    assert "_unlike_recent" in before_moving and "Aggregate" not in before_moving
+
+
 def test_outbreak_signals(spark):
     days = [dt.date(2020, 3, 1) + dt.timedelta(i) for i in range(12)]
     steady, falling = [5] * 9 + [6, 5, 5], [0, 1, 2, 3, 4, 5, 6, 0, 0, 0, 0, 0]
